@@ -50,3 +50,8 @@ def cast_key(text) -> Column:
 def strip_edges(text) -> Column:
     """Remove leading and trailing white space, Unicode spaces included; case is kept."""
     return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def landed_batch_ids(df, file_col: str = "file_name"):
+    """``(file_name, batch_id)`` for a frame of landed file names."""
+    return df.select(F.col(file_col).alias("file_name"), batch_id_from_name(F.col(file_col)).alias("batch_id"))

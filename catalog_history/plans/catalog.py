@@ -477,3 +477,57 @@ def land_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_zone.write_raw_csv(raw, f"{root}/raw")
     rows.write.mode("errorifexists").parquet(f"{root}/snapshot")
     return spark.read.parquet(f"{root}/snapshot")
+
+
+def run_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest daily run loaded as three stages handing over stored names and paths."""
+    from catalog_history.plans import stages
+
+    t = Tables(spark, tables_dir)
+    wh = _warehouse(spark, t, "run_by_stage")
+    wh.create_tables()
+    r = _latest_run(t.shop_runs, "daily", t.listings)
+    name = stages.extract(t.listings, t.product_allowlist, r, f"{wh.root}/raw")
+    path = stages.transform(spark, f"{wh.root}/raw", name, f"{wh.root}/curated")
+    return stages.load(wh, path)
+
+
+# ------------------------------------------------------------------ streams
+def streaming_fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily facts from listings read as a stream, once per product and run."""
+    from catalog_history.streaming import ingest
+
+    t = Tables(spark, tables_dir)
+    return ingest.streaming_fact_append(
+        spark, tables_dir, new_work_dir(spark, "streaming_fact_append"), t.shop_runs, t.product_allowlist,
+        t.dim_product_history,
+    )
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension kept current from listings read as a stream (facts kept alongside)."""
+    from catalog_history.streaming import ingest
+
+    t = Tables(spark, tables_dir)
+    dim, _facts = ingest.incremental_ingest(
+        spark, tables_dir, new_work_dir(spark, "incremental_ingest"), t.shop_runs, t.product_allowlist,
+        t.category_fixes, t.dim_product_history, t.fact_sales_history,
+    )
+    return dim
+
+
+def streaming_page_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat rows of landed pages validated as they arrive, each page key once."""
+    from catalog_history.streaming import ingest
+
+    rows, _quarantine = ingest.streaming_page_validation(
+        spark, tables_dir, new_work_dir(spark, "streaming_page_validation")
+    )
+    return rows
+
+
+def events_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 history of each user's daily last event type, from events read as a stream."""
+    from catalog_history.streaming import events
+
+    return events.stream_user_event_history(spark, tables_dir, new_work_dir(spark, "events_user_history"))

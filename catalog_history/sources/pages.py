@@ -132,7 +132,7 @@ def explode_payload(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_elements(elements: DataFrame, quantity_offset: int = 4) -> DataFrame:
+def flatten_elements(elements: DataFrame, quantity_offset: int = 4, keep: list[str] | None = None) -> DataFrame:
     """Typed, flat product rows from element JSON text.
 
     Integer members accept whole-number floats; quantity sold is hoisted and
@@ -165,7 +165,7 @@ def flatten_elements(elements: DataFrame, quantity_offset: int = 4) -> DataFrame
     }
     for f in AMPLITUDE_FIELDS:
         cols[f] = F.col(f"_e.visible_impression_info.amplitude.{f}")
-    return e.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in FLAT_PAGE_ROW.fields])
+    return e.select(*(keep or []), *[cols[f.name].cast(f.dataType).alias(f.name) for f in FLAT_PAGE_ROW.fields])
 
 
 def land_pages(pages: DataFrame, quantity_offset: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -218,3 +218,20 @@ def raw_elements(spark, pages: DataFrame, folder: str, quantity_offset: int = 4)
         *[F.col(f"element.`{m}`").alias(m if m != "id" else "product_id") for m in members],
     )
     return flatten_listing_rows(flat, quantity_offset)
+
+
+def flatten_page_bodies(pages: DataFrame, quantity_offset: int = 0, keep: list[str] | None = None) -> DataFrame:
+    """Typed product rows of page bodies, carrying the extra page columns ``keep``.
+
+    ``pages`` needs ``page_key``, ``run_epoch``, ``page_cursor``,
+    ``http_status`` and ``body``. Invalid pages give no rows.
+    """
+    keep = list(keep or [])
+    valid = check_pages(pages).where(F.col("is_valid")).select(
+        *keep,
+        "page_key",
+        "run_epoch",
+        "page_cursor",
+        F.posexplode(F.from_json(F.col("data_text"), "array<string>")).alias("page_position", "element"),
+    )
+    return flatten_elements(valid, quantity_offset, keep)
