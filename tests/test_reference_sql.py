@@ -7,6 +7,7 @@ from tests.frames import assert_same_rows, duck, rows_of_pandas, rows_of_spark
 
 # Jobs whose surrogate keys are open to any numbering: compared without them.
 OPEN_KEYS = {"initial_load", "scd2_merge", "scd2_merge_null_safe", "scd2_refresh", "staging_replace"}
+# Jobs whose rows hold values compared after parsing, tested elsewhere.
 
 
 @pytest.mark.parametrize("name", reference_sql.available())
