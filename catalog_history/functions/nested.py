@@ -7,6 +7,7 @@ plain column expressions that run inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,38 @@ def _strip(value: Column, dtype: T.DataType, keys: frozenset) -> Column:
     return value
 
 
+def _case_collision(dtype: T.DataType) -> bool:
+    """Whether some struct in ``dtype`` has two fields whose names differ only by case."""
+    if isinstance(dtype, T.StructType):
+        lowered = [f.name.lower() for f in dtype.fields]
+        return len(set(lowered)) < len(lowered) or any(_case_collision(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _case_collision(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _case_collision(dtype.keyType) or _case_collision(dtype.valueType)
+    return False
+
+
+@contextmanager
+def _exact_names(spark, needed: bool):
+    """Resolve field names case-sensitively while a projection is analysed, when needed."""
+    if not needed:
+        yield
+        return
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
 def drop_nested_keys(df: DataFrame, keys: Iterable[str] = REMOVED_KEYS) -> DataFrame:
     """Remove every struct field named in ``keys`` at every depth, arrays and maps included.
 
-    Names match exactly, so ``Badges_New`` stays when ``badges_new`` is removed.
-    A struct that would lose all its fields is removed as well.
+    Names match exactly, so ``Badges_New`` stays when ``badges_new`` is removed,
+    even inside a struct holding both. A struct that would lose all its
+    fields is removed as well.
     """
     keys = frozenset(keys)
     cols = []
@@ -58,7 +86,8 @@ def drop_nested_keys(df: DataFrame, keys: Iterable[str] = REMOVED_KEYS) -> DataF
         ):
             continue
         cols.append(_strip(F.col(f"`{f.name}`"), f.dataType, keys).alias(f.name))
-    return df.select(*cols)
+    with _exact_names(df.sparkSession, _case_collision(df.schema)):
+        return df.select(*cols)
 
 
 def hoist_quantity_sold(df: DataFrame, offset: int = 0) -> DataFrame:
