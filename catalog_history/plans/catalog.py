@@ -531,3 +531,15 @@ def events_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from catalog_history.streaming import events
 
     return events.stream_user_event_history(spark, tables_dir, new_work_dir(spark, "events_user_history"))
+
+
+def late_page_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections to published facts and dimension versions once late pages have landed."""
+    from catalog_history.plans import reconcile
+
+    t = Tables(spark, tables_dir)
+    published = _warehouse(spark, t, "published")
+    corrected = _warehouse(spark, t, "corrected")
+    return reconcile.late_page_corrections(
+        published, corrected, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes
+    )
