@@ -56,8 +56,10 @@ class MergeParts:
 
 
 def _compare(staged: DataFrame, dim: DataFrame, null_safe: bool) -> DataFrame:
-    cur = current_versions(dim).select(
-        "product_id", F.struct(*[c for c in DIMENSION_COLUMNS if c != "product_id"]).alias("cur")
+    """Staged rows with their product's current version (only what the rule needs)."""
+    cur = (
+        dim.groupBy("product_id")
+        .agg(F.max(F.struct("valid_from", "product_sk", *TRACKED)).alias("cur"))
     )
     s = staged.select("product_id", F.struct(*[c for c in DIMENSION_LOAD_COLUMNS if c != "product_id"]).alias("stg"))
     j = s.join(cur, "product_id", "left")
@@ -88,35 +90,46 @@ def merge_snapshot(
     Stored products missing from the snapshot are left alone. New keys start
     above the greatest stored key; changed products are numbered before new
     ones. A change not later than the current version's ``valid_from`` raises
-    when the result is computed, so a replayed batch (no changes) is harmless
-    and an out-of-order one fails before anything is written.
+    before anything is written, so a replayed batch (no changes) is harmless
+    and an out-of-order one fails.
+
+    The decisions (one row per changed or new product) are computed once -
+    a single aggregation of the dimension and one join with the snapshot -
+    and checkpointed to the cluster's checkpoint folder; closing, numbering
+    and inserting all read that small result.
     """
     j = _compare(staged, dim, null_safe)
     epoch = F.col("stg.valid_from")
-    changed = j.where(F.col("_changed")).select(
+    decisions = j.where(F.col("_changed") | ~F.col("_known")).select(
         "product_id",
+        "stg",
+        F.col("_changed").alias("changed"),
         F.col("cur.product_sk").alias("current_sk"),
-        differing_columns("stg", "cur", TRACKED, null_safe).alias("changed_columns"),
-        F.when(epoch > F.col("cur.valid_from"), epoch)
-        .otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("snapshot epoch is not later than the current version of product "),
-                    F.col("product_id").cast("string"),
+        F.when(
+            F.col("_changed"), differing_columns("stg", "cur", TRACKED, null_safe)
+        ).alias("changed_columns"),
+        F.when(
+            F.col("_changed"),
+            F.when(epoch > F.col("cur.valid_from"), epoch).otherwise(
+                F.raise_error(
+                    F.concat(
+                        F.lit("snapshot epoch is not later than the current version of product "),
+                        F.col("product_id").cast("string"),
+                    )
                 )
-            )
+            ),
         )
         .cast("long")
         .alias("close_epoch"),
-        "stg",
-    )
-    new = j.where(~F.col("_known")).select("product_id", "stg")
+    ).checkpoint()
 
-    superseded = changed.select(
-        F.col("current_sk").alias("product_sk"), "product_id", "close_epoch"
+    changed = decisions.where(F.col("changed")).select(
+        "product_id", "current_sk", "changed_columns", "close_epoch", "stg"
     )
-    to_insert = changed.select("product_id", "stg", F.lit(0).alias("_kind")).unionByName(
-        new.select("product_id", "stg", F.lit(1).alias("_kind"))
+    new = decisions.where(~F.col("changed")).select("product_id", "stg")
+    superseded = changed.select(F.col("current_sk").alias("product_sk"), "product_id", "close_epoch")
+    to_insert = decisions.select(
+        "product_id", "stg", F.when(F.col("changed"), F.lit(0)).otherwise(F.lit(1)).alias("_kind")
     )
     keyed = assign_dense_keys(
         to_insert, "product_id", max_key(dim), group_order="_kind", buckets=key_buckets
@@ -126,22 +139,7 @@ def merge_snapshot(
         "product_id",
         *[F.col(f"stg.{c}").alias(c) for c in DIMENSION_LOAD_COLUMNS if c != "product_id"],
     )
-    closes = superseded.select(
-        F.col("product_id").alias("_close_pid"),
-        F.col("product_sk").alias("_close_sk"),
-        "close_epoch",
-    )
-    hit = (F.col("product_id") == F.col("_close_pid")) & (F.col("product_sk") == F.col("_close_sk"))
-    closed = dim.join(closes, F.col("product_id") == F.col("_close_pid"), "left").select(
-        *[
-            F.when(hit, F.col("close_epoch")).otherwise(F.col("valid_to")).alias("valid_to")
-            if c == "valid_to"
-            else F.when(hit, F.lit(False)).otherwise(F.col("is_active")).alias("is_active")
-            if c == "is_active"
-            else F.col(c)
-            for c in DIMENSION_COLUMNS
-        ]
-    )
+    closed = close_versions(dim, superseded)
     return MergeParts(
         changed=changed,
         new=new,
@@ -152,10 +150,17 @@ def merge_snapshot(
 
 
 def close_versions(dim: DataFrame, superseded: DataFrame) -> DataFrame:
-    """Close the listed versions (``product_sk``, ``close_epoch``); other rows stay as they are."""
-    closes = superseded.select(F.col("product_sk").alias("_close_sk"), "close_epoch")
+    """Close the listed versions (``product_sk``, ``product_id``, ``close_epoch``).
+
+    Joined on the product and the key, so a closing can only ever touch the
+    changed product's own version. Other rows stay exactly as they are.
+    """
+    closes = superseded.select(
+        F.col("product_id").alias("_close_pid"), F.col("product_sk").alias("_close_sk"), "close_epoch"
+    )
     hit = F.col("_close_sk").isNotNull()
-    return dim.join(closes, F.col("product_sk") == F.col("_close_sk"), "left").select(
+    on = (F.col("product_id") == F.col("_close_pid")) & (F.col("product_sk") == F.col("_close_sk"))
+    return dim.join(closes, on, "left").select(
         *[
             F.when(hit, F.col("close_epoch")).otherwise(F.col("valid_to")).alias("valid_to")
             if c == "valid_to"
