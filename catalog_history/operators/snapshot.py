@@ -228,26 +228,40 @@ def staged_rows(
     return obs.withColumns(stamp_columns("run_epoch")).select("run_epoch", *DIMENSION_LOAD_COLUMNS)
 
 
-def batch_row_number(listings: DataFrame) -> DataFrame:
+# Page cursors are grouped into blocks of this width to number rows in two
+# levels: pages within a block, then blocks within a run. Each window then
+# sees one block's pages or one run's blocks, never a whole run's rows.
+CURSOR_BLOCK = 1 << 16
+
+
+def batch_row_number(listings: DataFrame, cursor_block: int = CURSOR_BLOCK) -> DataFrame:
     """Number each run's rows 1..N by page cursor, then page position.
 
-    Exact repeats count once. The numbering is distributed: rows are first
-    numbered within their page (a page is small), then shifted by the number
-    of rows on earlier pages of the run, summed over a table with one row per
-    page.
+    Exact repeats count once. The numbering is distributed: rows are numbered
+    within their page (a page is small), pages are offset by the rows of
+    earlier pages in the same cursor block, and blocks by the rows of earlier
+    blocks in the run. The two offset tables have one row per page and one
+    per block.
     """
     rows = drop_repeats(listings.select("run_epoch", "page_cursor", "page_position", "id"))
+    rows = rows.withColumn("_block", F.floor(F.col("page_cursor") / F.lit(cursor_block)))
     in_page = rows.withColumn(
         "_in_page",
-        F.row_number().over(
-            Window.partitionBy("run_epoch", "page_cursor").orderBy("page_position")
-        ),
+        F.row_number().over(Window.partitionBy("run_epoch", "page_cursor").orderBy("page_position")),
     )
-    pages = rows.groupBy("run_epoch", "page_cursor").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("run_epoch").orderBy("page_cursor").rowsBetween(
+    pages = rows.groupBy("run_epoch", "_block", "page_cursor").agg(F.count(F.lit(1)).alias("_n"))
+    earlier_pages = Window.partitionBy("run_epoch", "_block").orderBy("page_cursor").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = pages.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    pages = pages.withColumn("_page_offset", F.coalesce(F.sum("_n").over(earlier_pages), F.lit(0)))
+    blocks = pages.groupBy("run_epoch", "_block").agg(F.sum("_n").alias("_bn"))
+    earlier_blocks = Window.partitionBy("run_epoch").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    blocks = blocks.withColumn("_block_offset", F.coalesce(F.sum("_bn").over(earlier_blocks), F.lit(0)))
+    offsets = pages.join(blocks, ["run_epoch", "_block"]).select(
+        "run_epoch", "page_cursor", (F.col("_page_offset") + F.col("_block_offset")).alias("_offset")
+    )
     return in_page.join(offsets, ["run_epoch", "page_cursor"]).select(
         "run_epoch",
         "page_cursor",

@@ -107,9 +107,11 @@ def daily_fact_load(
     again. The dimension is left as it is. Returns all facts re-keyed.
     """
     wh.create_tables()
-    daily = runs_of_flow(runs, "daily")
+    daily = runs_of_flow(runs, "daily", listings)
+    epochs = sorted(r[0] for r in daily.collect())
     new = run_facts(listings, daily, allowlist, BASE_LIST, quantity_offset)
-    stored = wh.stored_facts().select("snapshot_key")
+    # Keys embed their run, so only facts stored for these runs can collide.
+    stored = wh.stored_facts(batches=epochs).select("snapshot_key")
     new = new.join(stored, "snapshot_key", "left_anti")
     wh.append_fact_batches(new)
     return wh.facts()
@@ -126,7 +128,7 @@ def load_run_facts(
     wh.create_tables()
     one = listings.where(F.col("run_epoch") == F.lit(run_epoch))
     new = run_facts(one, None, allowlist, BASE_LIST, quantity_offset).drop("run_epoch")
-    stored = wh.stored_facts().select("snapshot_key")
+    stored = wh.stored_facts(batches=[run_epoch]).select("snapshot_key")
     wh.append_facts(new.join(stored, "snapshot_key", "left_anti"), run_epoch)
     return wh.facts()
 

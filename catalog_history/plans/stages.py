@@ -49,7 +49,7 @@ def load(wh: Warehouse, curated_path: str) -> DataFrame:
     """Append a curated batch to the fact table; returns that batch's facts re-keyed."""
     batch = int(curated_path.rstrip("/").rsplit("batch=", 1)[1])
     rows = wh.spark.read.parquet(curated_path)
-    stored = wh.stored_facts().select("snapshot_key")
+    stored = wh.stored_facts(batches=[batch]).select("snapshot_key")
     wh.append_facts(rows.join(stored, "snapshot_key", "left_anti"), batch)
     keys = rows.select("snapshot_key")
     return wh.facts().join(keys, "snapshot_key", "left_semi").select(*FACT_COLUMNS)

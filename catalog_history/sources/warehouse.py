@@ -27,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_history.functions.scalar import epoch_of_key
 from catalog_history.operators.facts import rekey_facts
 from catalog_history.operators.keys import require_unique_keys
 from catalog_history.schemas import DIMENSION, DIMENSION_COLUMNS, FACT, FACT_COLUMNS
@@ -119,13 +120,24 @@ class Warehouse:
         """Batches with a committed append."""
         return [b for b in self._children(self.fact_root, "batch=") if self._batch_attempt(b)]
 
-    def stored_facts(self) -> DataFrame:
-        """All committed fact rows with the keys they were loaded with."""
-        parts = [self._batch_attempt(b) for b in self._children(self.fact_root, "batch=")]
-        parts = [p for p in parts if p]
+    def stored_facts(self, batches: list[int] | None = None) -> DataFrame:
+        """Committed fact rows with the keys they were loaded with.
+
+        With ``batches``, only those batches' folders are read and the
+        attached base table is filtered to keys of those epochs, so checking
+        a load against what is stored never scans unrelated history.
+        """
+        names = self._children(self.fact_root, "batch=")
+        if batches is not None:
+            wanted = {str(b) for b in batches}
+            names = [b for b in names if b in wanted]
+        parts = [p for p in (self._batch_attempt(b) for b in names) if p]
         out = self.spark.read.schema(FACT).parquet(*parts) if parts else self.spark.createDataFrame([], FACT)
         if self.base_facts is not None:
-            out = self.base_facts.select(*FACT_COLUMNS).unionByName(out)
+            base = self.base_facts.select(*FACT_COLUMNS)
+            if batches is not None:
+                base = base.where(epoch_of_key("snapshot_key").isin([int(b) for b in batches]))
+            out = base.unionByName(out)
         return out
 
     def facts(self) -> DataFrame:
@@ -144,7 +156,9 @@ class Warehouse:
             return False
         rows = rows.select(*[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS])
         if check_keys:
-            require_unique_keys(rows, self.stored_facts(), "snapshot_key")
+            # Keys embed their run epoch: only stored facts of those epochs can collide.
+            epochs = [r[0] for r in rows.select(epoch_of_key("snapshot_key")).distinct().collect() if r[0] is not None]
+            require_unique_keys(rows, self.stored_facts(batches=epochs), "snapshot_key")
         self._write(rows, f"{self.fact_root}/batch={batch}/attempt={uuid.uuid4().hex}")
         return True
 
