@@ -59,9 +59,12 @@ class BatchLog:
         ]
         return f"{base}/attempt={done[-1]}" if done else None
 
-    def write(self, df: DataFrame, key: str, tag: str = "") -> str:
+    def write(self, df: DataFrame, key: str, tag: str = "", partition_by: str | None = None) -> str:
         path = f"{self.root}/{key}/attempt={tag}{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
     def keys(self, prefix: str) -> list[str]:
@@ -114,17 +117,22 @@ class FactStream:
         self.listing_schema = listing_schema
 
     def land(self, batch: DataFrame, batch_id: int) -> bool:
+        """Land a micro-batch once, partitioned by run so later reads prune to the runs they need."""
         if self.landed.committed(f"batch_id={batch_id}"):
             return False
-        self.landed.write(batch, f"batch_id={batch_id}")
+        self.landed.write(batch, f"batch_id={batch_id}", partition_by="run_epoch")
         return True
 
     def all_landed(self) -> DataFrame:
         return self.landed.read(self.listing_schema)
 
+    def landed_runs(self, runs: list[int]) -> DataFrame:
+        """All rows landed so far for the given runs (other runs' folders are not read)."""
+        return self.all_landed().where(F.col("run_epoch").isin(runs))
+
     def refresh_facts(self, touched: list[int]) -> None:
         daily = loads.runs_of_flow(self.runs, "daily").where(F.col("run_epoch").isin(touched))
-        facts = loads.run_facts(self.all_landed(), daily, self.allowlist)
+        facts = loads.run_facts(self.landed_runs(touched), daily, self.allowlist)
         (
             facts.select("run_epoch", *FACT_COLUMNS)
             .write.mode("overwrite")
@@ -199,7 +207,8 @@ class DimensionStream:
         dim = self.dimension_after(before[-1] if before else None)
         for epoch in [r for r in refresh if r >= start]:
             one = self.runs.where(F.col("run_epoch") == F.lit(epoch)).select("run_epoch")
-            staged = loads.stage_refresh(landed, one, self.allowlist, self.fixes)
+            rows = landed.where(F.col("run_epoch") == F.lit(epoch))
+            staged = loads.stage_refresh(rows, one, self.allowlist, self.fixes)
             merged = merge_snapshot(dim, staged.select(*DIMENSION_LOAD_COLUMNS)).dimension
             path = self.log.write(merged.select(*DIMENSION_COLUMNS), f"run={epoch}", f"{batch_id:012d}-")
             dim = self.spark.read.schema(DIMENSION).parquet(path)
