@@ -100,14 +100,27 @@ def vanished_products(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def snapshot_diff(listings: DataFrame, runs: DataFrame) -> DataFrame:
     """Products added, removed or changed between the two latest daily runs."""
     daily = run_epochs(runs, "daily", listings)
-    ranked = daily.agg(F.slice(F.sort_array(F.collect_set("run_epoch"), asc=False), 1, 2).alias("_two")).scalar()
-    b = F.element_at(ranked, 1)
-    a = F.element_at(ranked, 2)
-    rows = listings.where((F.col("run_epoch") == a) | (F.col("run_epoch") == b))
-    obs = tracked_observations(rows)
-    older = obs.where(F.col("run_epoch") == a).select("product_id", F.struct(*TRACKED).alias("old"))
-    newer = obs.where(F.col("run_epoch") == b).select("product_id", F.struct(*TRACKED).alias("new"))
-    j = older.join(newer, "product_id", "full")
+    # The two latest daily runs become literals, so the listing scan filters on them.
+    two = sorted((r[0] for r in daily.orderBy(F.desc("run_epoch")).limit(2).collect()), reverse=True)
+    if len(two) < 2:
+        raise ValueError("a snapshot comparison needs two daily runs with listings")
+    rows = listings.where(F.col("run_epoch").isin(two)).select(
+        "run_epoch",
+        F.struct(
+            "page_cursor",
+            "page_position",
+            "name",
+            "original_price",
+            "availability",
+            *[amplitude_field(c, listings.schema).alias(c) for c in CATEGORY_FIELDS],
+        ).alias("_obs"),
+        F.col("id").alias("product_id"),
+    )
+    # One partial aggregate per product: the latest copy in each of the two runs.
+    j = rows.groupBy("product_id").agg(
+        F.max(F.when(F.col("run_epoch") == F.lit(two[1]), F.col("_obs"))).alias("old"),
+        F.max(F.when(F.col("run_epoch") == F.lit(two[0]), F.col("_obs"))).alias("new"),
+    )
     changed = differing_columns("old", "new", TRACKED, null_safe=True)
     status = (
         F.when(F.col("old").isNull(), F.lit("added"))
