@@ -69,7 +69,8 @@ def flatten_listing_rows(listings: DataFrame, quantity_offset: int = 0) -> DataF
     df = hoist_quantity_sold(df, quantity_offset)
     df = flatten_amplitude(df)
     nested = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
-    return df.withColumns({c: F.to_json(F.col(c)) for c in nested})
+    # Null members are written out, so the text mirrors the value's structure.
+    return df.withColumns({c: F.to_json(F.col(c), {"ignoreNullFields": "false"}) for c in nested})
 
 
 def write_raw_csv(df: DataFrame, path: str, run_col: str = "run_epoch") -> str:
