@@ -83,8 +83,10 @@ def point_in_time_versions(facts: DataFrame, dim: DataFrame) -> DataFrame:
 def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts whose product or key does not resolve in the dimension, with the first reason."""
     products = dim.select(F.col("product_id").alias("_known_pid")).distinct()
+    # The least and greatest product holding each key: enough to tell whether
+    # any row of the key names another product, without collecting a group.
     keys = dim.groupBy(F.col("product_sk").alias("_sk")).agg(
-        F.collect_set("product_id").alias("_sk_pids")
+        F.min("product_id").alias("_sk_min_pid"), F.max("product_id").alias("_sk_max_pid")
     )
     j = facts.join(products, facts["product_id"] == products["_known_pid"], "left").join(
         keys, F.col("product_sk") == F.col("_sk"), "left"
@@ -93,7 +95,11 @@ def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
         F.when(F.col("_known_pid").isNull(), F.lit("unknown_product"))
         .when(F.col("product_sk").isNull(), F.lit("null_key"))
         .when(F.col("_sk").isNull(), F.lit("dangling_key"))
-        .when(~F.array_contains(F.col("_sk_pids"), F.col("product_id")), F.lit("wrong_product"))
+        .when(
+            ~F.col("_sk_min_pid").eqNullSafe(F.col("product_id"))
+            | ~F.col("_sk_max_pid").eqNullSafe(F.col("product_id")),
+            F.lit("wrong_product"),
+        )
     )
     return j.select("snapshot_key", "product_id", "product_sk", reason.alias("reason")).where(
         F.col("reason").isNotNull()

@@ -272,7 +272,9 @@ def streaming_page_validation(spark: SparkSession, tables_dir: str, root: str) -
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(f"batch_id={batch_id}"):
             return
-        seen = log.read(PAGE_LOG).select("page_key").distinct()
+        # A page belongs to one run, so only the log of the batch's runs can hold it.
+        touched = _touched_runs(batch)
+        seen = log.read(PAGE_LOG).where(F.col("run_epoch").isin(touched)).select("page_key").distinct()
         fresh = batch.join(seen, "page_key", "left_anti")
         checked = pageops.check_pages(pageops.distinct_pages(fresh))
         rows = pageops.flatten_elements(pageops.explode_elements(checked))
@@ -288,7 +290,11 @@ def streaming_page_validation(spark: SparkSession, tables_dir: str, root: str) -
             ),
             allowMissingColumns=True,
         )
-        log.write(out.select(*[F.col(f.name).cast(f.dataType) for f in PAGE_LOG.fields]), f"batch_id={batch_id}")
+        log.write(
+            out.select(*[F.col(f.name).cast(f.dataType) for f in PAGE_LOG.fields]),
+            f"batch_id={batch_id}",
+            partition_by="run_epoch",
+        )
 
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
     everything = log.read(PAGE_LOG)
