@@ -26,7 +26,13 @@ from catalog_history.sources import pages as pageops
 
 
 class BatchLog:
-    """Per-batch folders ``<root>/batch_id=<n>/attempt=<id>``, committed by ``_SUCCESS``."""
+    """Per-batch folders ``<root>/<key>/attempt=<id>``, committed by ``_SUCCESS``.
+
+    A key (``batch_id=<n>`` or ``run=<epoch>``) is written by attempts; an
+    attempt counts once it is committed, so a write cut short is ignored and
+    the next attempt writes afresh. Attempts may be partitioned further
+    (for example by run), and reads prune on those partition values.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,23 +50,24 @@ class BatchLog:
             if s.getPath().getName().startswith(prefix)
         )
 
-    def committed(self, key: str) -> str | None:
+    def _done(self, key: str) -> list[str]:
         base = f"{self.root}/{key}"
-        for a in self._list(base, "attempt="):
-            if self._fs.exists(self._Path(f"{base}/attempt={a}/_SUCCESS")):
-                return f"{base}/attempt={a}"
-        return None
-
-    def latest(self, key: str) -> str | None:
-        base = f"{self.root}/{key}"
-        done = [
+        return [
             a for a in self._list(base, "attempt=")
             if self._fs.exists(self._Path(f"{base}/attempt={a}/_SUCCESS"))
         ]
-        return f"{base}/attempt={done[-1]}" if done else None
+
+    def committed(self, key: str) -> str | None:
+        done = self._done(key)
+        return f"{self.root}/{key}/attempt={done[0]}" if done else None
+
+    def latest(self, key: str) -> str | None:
+        done = self._done(key)
+        return f"{self.root}/{key}/attempt={done[-1]}" if done else None
 
     def write(self, df: DataFrame, key: str, tag: str = "", partition_by: str | None = None) -> str:
-        path = f"{self.root}/{key}/attempt={tag}{uuid.uuid4().hex}"
+        # Attempt names start with a letter so they are never read as numbers.
+        path = f"{self.root}/{key}/attempt=a{tag}{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -71,17 +78,34 @@ class BatchLog:
         return self._list(self.root, prefix)
 
     def read(self, schema: T.StructType, prefix: str = "batch_id=") -> DataFrame:
-        parts = [self.committed(f"{prefix}{k}") for k in self.keys(prefix)]
-        parts = [p for p in parts if p]
-        if not parts:
+        """All committed attempts (one per key) as one frame with ``schema``'s columns."""
+        chosen = [a for a in (self._done(f"{prefix}{k}") for k in self.keys(prefix)) if a]
+        if not chosen:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        first = [a[0] for a in chosen]
+        df = self.spark.read.option("basePath", self.root).parquet(self.root)
+        df = df.where(F.col("attempt").isin(first))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A file stream over ``<tables_dir>/<name>.parquet`` (and any later files of that name)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A file stream over the table ``<tables_dir>/<name>.parquet``.
+
+    The table may be one file or a folder that files keep landing in; each
+    new file is picked up once. ``max_files_per_trigger`` bounds a micro-batch.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -210,7 +234,7 @@ class DimensionStream:
             rows = landed.where(F.col("run_epoch") == F.lit(epoch))
             staged = loads.stage_refresh(rows, one, self.allowlist, self.fixes)
             merged = merge_snapshot(dim, staged.select(*DIMENSION_LOAD_COLUMNS)).dimension
-            path = self.log.write(merged.select(*DIMENSION_COLUMNS), f"run={epoch}", f"{batch_id:012d}-")
+            path = self.log.write(merged.select(*DIMENSION_COLUMNS), f"run={epoch}", f"{batch_id:012d}x")
             dim = self.spark.read.schema(DIMENSION).parquet(path)
 
     def dimension(self) -> DataFrame:
@@ -227,6 +251,7 @@ def incremental_ingest(
     fixes: DataFrame,
     stored_dim: DataFrame,
     stored_facts: DataFrame,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Keep dimension and facts current from listings read as a stream.
 
@@ -234,7 +259,7 @@ def incremental_ingest(
     order; facts are re-keyed to the dimension on read. Returns
     ``(dimension, facts)``.
     """
-    stream = table_stream(spark, tables_dir, "listings")
+    stream = table_stream(spark, tables_dir, "listings", max_files_per_trigger)
     facts = FactStream(spark, root, runs, allowlist, stream.schema)
     dims = DimensionStream(spark, root, stored_dim, runs, allowlist, fixes)
 

@@ -78,3 +78,43 @@ def test_event_history_rules(spark):
         (1, "cart", d["01"], d["04"], False),
         (2, None, d["01"], None, True),
     ]
+
+
+def test_ingest_with_late_pages_and_a_restart_equals_batch(spark, sf0001):
+    """Listings arrive file by file in landing order (late pages after later runs), with a stop halfway."""
+    import os
+    import tempfile
+
+    t = Tables(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{landing}/listings.parquet"
+    day = F.floor(F.unix_seconds("landed_at") / 86400)
+    days = sorted(r[0] for r in t.listings.select(day.alias("d")).distinct().collect())
+    chunks = [days[i : i + 4] for i in range(0, len(days), 4)]
+    root = new_work_dir(spark, "test_late_ingest")
+
+    def land(part):
+        for k, ds in part:
+            rows = t.listings.where(day.isin(ds)).coalesce(1)
+            rows.write.mode("overwrite").parquet(f"{landing}/tmp{k}")
+            f = [x for x in os.listdir(f"{landing}/tmp{k}") if x.endswith(".parquet")][0]
+            os.makedirs(folder, exist_ok=True)
+            os.replace(f"{landing}/tmp{k}/{f}", f"{folder}/chunk-{k:03d}.parquet")
+
+    def run():
+        return ingest.incremental_ingest(
+            spark, landing, root, t.shop_runs, t.product_allowlist, t.category_fixes, t.dim_product_history,
+            t.fact_sales_history, max_files_per_trigger=1,
+        )
+
+    half = len(chunks) // 2
+    land(list(enumerate(chunks))[:half])
+    run()
+    land(list(enumerate(chunks))[half:])
+    dim, facts = run()
+    batch_dim = catalog.scd2_refresh_all_runs(spark, sf0001)
+    cols = [c for c in dim.columns if c != "product_sk"]
+    assert _sorted(dim.select(*cols)) == _sorted(batch_dim.select(*cols))
+    batch_facts = catalog.daily_fact_load(spark, sf0001)
+    fcols = [c for c in facts.columns if c != "product_sk"]
+    assert _sorted(facts.select(*fcols)) == _sorted(batch_facts.select(*fcols))
