@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``sql/<job>.sql`` file computes, over the input tables registered as
 views under their own names, the rows the job of the same name in
