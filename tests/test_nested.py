@@ -14,6 +14,7 @@ SCHEMA = (
 
 
 def _rows(spark):
+    # Made-up listing records: full nesting, all-null, and empty lists and maps.
     return spark.createDataFrame(
         [
             (1, "top", [("b",)], (30, "30 sold"), [("s1", [("c",)], "kept")], {"k": (1, 2)},

@@ -18,6 +18,7 @@ SCHEMA = T.StructType(
     ]
 )
 
+# Made-up product names covering every CSV hazard.
 NAMES = [
     "plain",
     "comma, inside",
