@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from catalog_history.functions.change import differing_columns
 from catalog_history.functions.nested import amplitude_field
-from catalog_history.operators.snapshot import PAGE_SLOT, copy_summary, drop_repeats, latest_copy
+from catalog_history.operators.snapshot import (
+    COMPARED_COLUMNS,
+    PAGE_SLOT,
+    drop_repeats,
+    latest_copy,
+    summarize_copies,
+)
 from catalog_history.schemas import CATEGORY_FIELDS, TRACKED
 
 
@@ -241,10 +247,20 @@ def late_pages(listings: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per crawl run: pages, rows, repeats, products, conflicting products and late pages."""
+    """Per crawl run: pages, rows, repeats, products, conflicting products and late pages.
+
+    Both the page counts and the per-product copy comparison start from one
+    aggregation to the page slot, which drops exact repeats; Catalyst prunes
+    each branch's scan to the columns it uses, so the page branch reads four
+    narrow columns only.
+    """
     all_runs = epoch_list(runs.select("run_epoch"))
+    compared = list(COMPARED_COLUMNS)
     slots = listings.groupBy(*PAGE_SLOT).agg(
-        F.count(F.lit(1)).alias("_landed"), F.max("landed_at").alias("_landed_at")
+        F.count(F.lit(1)).alias("_landed"),
+        F.max("landed_at").alias("_landed_at"),
+        F.first("id").alias("id"),
+        *[F.first(c).alias(c) for c in compared],
     )
     nxt = F.try_element_at(F.filter(all_runs, lambda r: r > F.col("run_epoch")), F.lit(1))
     pages = slots.groupBy("run_epoch", "page_cursor").agg(
@@ -261,11 +277,10 @@ def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
         (F.sum("_raw") - F.sum("_rows")).alias("n_repeats"),
         F.sum(F.col("_late").cast("long")).alias("n_late_pages"),
     )
-    summary = copy_summary(listings)
+    summary = summarize_copies(slots.select(*PAGE_SLOT, "id", *compared), compared)
     conflict = F.lit(False)
-    for c in [c for c in summary.columns if c.startswith("_min_") and not c.startswith("_min_cat_")]:
-        base = c[len("_min_"):]
-        conflict = conflict | ~F.col(c).eqNullSafe(F.col(f"_max_{base}"))
+    for c in compared:
+        conflict = conflict | ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
     products = summary.groupBy("run_epoch").agg(
         F.count(F.lit(1)).alias("n_products"),
         F.sum(conflict.cast("long")).alias("n_conflicting"),

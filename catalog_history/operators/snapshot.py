@@ -280,8 +280,13 @@ def copy_summary(listings: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS
     like any other. Equal extremes mean all copies agree on ``c``. All
     aggregates are partial, so hot products are reduced before the shuffle.
     """
-    cats = {f"cat_{c}": amplitude_field(c, listings.schema) for c in CATEGORY_FIELDS}
-    rows = drop_repeats(listings.select(*PAGE_SLOT, "id", *compared)).withColumns(cats)
+    return summarize_copies(drop_repeats(listings.select(*PAGE_SLOT, "id", *compared)), compared)
+
+
+def summarize_copies(rows: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
+    """:func:`copy_summary` over rows that are already free of exact repeats."""
+    cats = {f"cat_{c}": amplitude_field(c, rows.schema) for c in CATEGORY_FIELDS}
+    rows = rows.withColumns(cats)
     aggs = [F.count(F.lit(1)).alias("n_copies")]
     for c in (*compared, *cats):
         aggs.append(F.min(F.struct(F.col(c))).alias(f"_min_{c}"))
