@@ -35,11 +35,18 @@ def _fetch(url: str, headers: dict, timeout: float) -> tuple[int, str]:
     import urllib.request
 
     if url.startswith("file://"):
+        # A saved response: the body, and its status in "<file>.status" when it was not 200.
+        path = url[len("file://"):]
         try:
-            with open(url[len("file://"):], encoding="utf-8") as fh:
-                return 200, fh.read()
+            with open(path, encoding="utf-8") as fh:
+                body = fh.read()
         except FileNotFoundError:
             return 404, ""
+        try:
+            with open(path + ".status", encoding="utf-8") as fh:
+                return int(fh.read().strip()), body
+        except FileNotFoundError:
+            return 200, body
     req = urllib.request.Request(url, headers=headers)
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
