@@ -475,8 +475,7 @@ def land_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     raw = pageops.raw_elements(spark, t.listing_pages, f"{root}/elements")
     raw_zone.write_raw_csv(raw, f"{root}/raw")
-    rows.write.mode("errorifexists").parquet(f"{root}/snapshot")
-    return spark.read.parquet(f"{root}/snapshot")
+    return rows
 
 
 def run_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
