@@ -4,11 +4,14 @@ WITH daily AS (
     SELECT user_id, CAST(epoch(date_trunc('day', ts)) AS BIGINT) AS day_start, event_type,
            row_number() OVER (PARTITION BY user_id, date_trunc('day', ts)
                               ORDER BY ts DESC, event_id DESC, event_type DESC) AS rn
-    FROM events
+    FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL
   ) WHERE rn = 1
 ),
 firsts AS (
-  SELECT user_id, arg_min(event_type, day_start) AS first_type, min(day_start) AS first_day FROM daily GROUP BY user_id
+  -- The first day's type, null included: a null first version never changes.
+  SELECT user_id, event_type AS first_type, day_start AS first_day FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY day_start) AS k FROM daily
+  ) WHERE k = 1
 ),
 present AS (
   SELECT d.user_id, d.day_start, d.event_type,

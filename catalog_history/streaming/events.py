@@ -34,7 +34,9 @@ def daily_last_events(events: DataFrame) -> DataFrame:
     """``(user_id, day_start, event_type)``: each user's last event per UTC day.
 
     A wall-clock ``ts`` (TIMESTAMP_NTZ) is read as UTC; an instant is cut at
-    UTC midnights; neither depends on the session time zone. A partial max, so a very active user
+    UTC midnights; neither depends on the session time zone. An event without
+    a time belongs to no day and one without a user to no history, so both
+    are left out. A partial max, so a very active user
     is reduced before the shuffle.
     """
     if isinstance(events.schema["ts"].dataType, T.TimestampNTZType):
@@ -43,6 +45,7 @@ def daily_last_events(events: DataFrame) -> DataFrame:
         day = F.floor(F.unix_seconds(F.col("ts")) / SECONDS_PER_DAY).cast("long") * SECONDS_PER_DAY
     return (
         events.select("user_id", "event_id", "ts", "event_type")
+        .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
         .withColumn("day_start", day)
         .groupBy("user_id", "day_start")
         .agg(F.max(F.struct("ts", "event_id", "event_type")).alias("_last"))
