@@ -17,7 +17,6 @@ from catalog_history.functions.nested import amplitude_field
 from catalog_history.operators.snapshot import (
     COMPARED_COLUMNS,
     PAGE_SLOT,
-    drop_repeats,
     latest_copy,
     summarize_copies,
 )
@@ -300,7 +299,6 @@ def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
 __all__ = [
     "allowlist_coverage",
     "category_product_counts",
-    "drop_repeats",
     "late_pages",
     "latest_listing_per_product",
     "price_change_events",

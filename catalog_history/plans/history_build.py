@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_history.operators.dimension import initial_dimension, merge_snapshot
-from catalog_history.operators.facts import rekey_facts
 from catalog_history.operators.snapshot import stamp_columns
 from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, TRACKED
 
@@ -55,6 +54,3 @@ def link_sales_to_versions(sales: DataFrame, dim: DataFrame, product_col: str) -
         )
     )
     return sales.join(active, F.col(product_col) == F.col("_pid"), "left").drop("_pid")
-
-
-__all__ = ["build_dimension", "link_sales_to_versions", "rekey_facts"]

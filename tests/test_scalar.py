@@ -1,7 +1,6 @@
 """Column helpers for stamps, keys and file names."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from catalog_history.functions.scalar import batch_id_from_name, cast_key, composite_key, epoch_to_day
 
