@@ -56,9 +56,17 @@ class MergeParts:
 
 
 def _compare(staged: DataFrame, dim: DataFrame, null_safe: bool) -> DataFrame:
-    """Staged rows with their product's current version (only what the rule needs)."""
+    """Staged rows with their product's current version (only what the rule needs).
+
+    Only versions of staged products are aggregated: a semi-join with the
+    snapshot's ids (broadcast by the planner when small) runs before the
+    per-product aggregate, so a refresh of a few products does not shuffle
+    the whole history.
+    """
+    staged_ids = staged.select("product_id")
     cur = (
-        dim.groupBy("product_id")
+        dim.join(staged_ids, "product_id", "left_semi")
+        .groupBy("product_id")
         .agg(F.max(F.struct("valid_from", "product_sk", *TRACKED)).alias("cur"))
     )
     s = staged.select("product_id", F.struct(*[c for c in DIMENSION_LOAD_COLUMNS if c != "product_id"]).alias("stg"))
