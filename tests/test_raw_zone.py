@@ -59,3 +59,15 @@ def test_conform_schema_rejects_fractions(spark):
     text = spark.createDataFrame([("14.5",)], "n string")
     with pytest.raises(Exception, match="fractional"):
         conform_schema(text, T.StructType([T.StructField("n", T.IntegerType())])).collect()
+
+
+def test_curated_rerun_replaces_only_that_run(spark):
+    from catalog_history.sources.raw_zone import write_curated
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "run_epoch bigint, v string")
+    path = write_curated(first, root, "fact_sales")
+    again = spark.createDataFrame([(2, "z")], "run_epoch bigint, v string")
+    write_curated(again, root, "fact_sales")
+    got = sorted((r.batch, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a"), (1, "b"), (2, "z")]
