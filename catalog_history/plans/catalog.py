@@ -417,8 +417,14 @@ def staging_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = _warehouse(spark, t, "staging_replace")
     refresh = loads.runs_of_flow(t.shop_runs, "scd2_refresh", t.listings)
+    # Every run is staged in one job; each load then replaces staging with its own run.
+    staged_path = f"{wh.root}/_staged"
+    loads.stage_refresh(t.listings, refresh, t.product_allowlist, t.category_fixes).write.mode(
+        "errorifexists"
+    ).partitionBy("run_epoch").parquet(staged_path)
+    staged_all = spark.read.parquet(staged_path)
     for (epoch,) in sorted(refresh.collect()):
-        staged = _refresh_staged(t, epoch).select(*DIMENSION_LOAD_COLUMNS)
+        staged = staged_all.where(F.col("run_epoch") == F.lit(epoch)).select(*DIMENSION_LOAD_COLUMNS)
         wh.replace_staging(dimops.initial_dimension(staged))
     return wh.staging()
 

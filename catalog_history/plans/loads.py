@@ -144,12 +144,21 @@ def stage_refresh(
     return staged_rows(listings, runs, allowlist, list_name, fixes)
 
 
-def refresh_run(wh: Warehouse, staged: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Stage one run, merge it and write the new dimension once. Returns the dimension."""
-    staging = wh.replace_staging(
-        staged.select(F.lit(None).cast("long").alias("product_sk"), *DIMENSION_LOAD_COLUMNS)
-    )
-    parts = merge_snapshot(wh.dimension(), staging.select(*DIMENSION_LOAD_COLUMNS), null_safe)
+def refresh_run(
+    wh: Warehouse, staged: DataFrame, null_safe: bool = False, write_staging: bool = True
+) -> DataFrame:
+    """Merge one run's staged rows and write the new dimension once. Returns the dimension.
+
+    With ``write_staging`` the rows first replace the staging table and the
+    merge reads them from there.
+    """
+    rows = staged.select(*DIMENSION_LOAD_COLUMNS)
+    if write_staging:
+        staging = wh.replace_staging(
+            staged.select(F.lit(None).cast("long").alias("product_sk"), *DIMENSION_LOAD_COLUMNS)
+        )
+        rows = staging.select(*DIMENSION_LOAD_COLUMNS)
+    parts = merge_snapshot(wh.dimension(), rows, null_safe)
     return wh.write_dimension(parts.dimension)
 
 
@@ -181,8 +190,9 @@ def scd2_refresh_all_runs(
     """Apply every refresh run with listings, in epoch order, each merge reading the last.
 
     All runs are staged in one job and written partitioned by run; each merge
-    then reads only its own run's folder. Facts are re-keyed on read after
-    every run. Returns the final dimension.
+    then reads only its own run's folder (that written stage stands in for
+    the staging table). Facts are re-keyed on read after every run. Returns
+    the final dimension.
     """
     refresh = runs_of_flow(runs, "scd2_refresh", listings)
     staged_path = f"{scratch}/staged"
@@ -194,7 +204,7 @@ def scd2_refresh_all_runs(
     staged_all = wh.spark.read.parquet(staged_path)
     for epoch in epochs:
         one = staged_all.where(F.col("run_epoch") == F.lit(epoch))
-        dim = refresh_run(wh, one, null_safe)
+        dim = refresh_run(wh, one, null_safe, write_staging=False)
     return dim.select(*DIMENSION_COLUMNS)
 
 
