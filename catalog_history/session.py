@@ -13,7 +13,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one input folder."""
+    """Lazy access to the tables of one input folder.
+
+    Each table is opened once (file listing and footer schema) and the same
+    DataFrame is handed out afterwards, so a job that uses a table in several
+    branches plans one scan source.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -22,7 +27,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        df = read_table(self.spark, self.dir, name)
+        setattr(self, name, df)
+        return df
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}.parquet"
