@@ -22,11 +22,6 @@ def epoch_to_day(epoch) -> Column:
     return F.date_from_unix_date(days).cast("timestamp_ntz")
 
 
-def day_start_epoch(epoch) -> Column:
-    """Epoch seconds of the start of the UTC day holding ``epoch``."""
-    return F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).cast("long") * F.lit(SECONDS_PER_DAY)
-
-
 def composite_key(product_id, epoch) -> Column:
     """``<product_id>_<epoch>``; null when either part is null."""
     return F.concat(_col(product_id).cast("string"), F.lit("_"), _col(epoch).cast("string"))

@@ -34,8 +34,6 @@ COMPARED_COLUMNS = (
     "quantity_sold",
     "visible_impression_info",
 )
-# Of those, the ones that feed tracked dimension attributes.
-TRACKED_SOURCE_COLUMNS = ("name", "original_price", "availability", "visible_impression_info")
 
 
 def drop_repeats(listings: DataFrame) -> DataFrame:
@@ -147,7 +145,6 @@ FACT_SOURCE_COLUMNS = (
     "review_count",
     "quantity_sold",
 )
-DIMENSION_SOURCE_COLUMNS = ("name", "original_price", "availability", "visible_impression_info")
 
 
 def category_corrections(fixes: DataFrame, targets: DataFrame, epoch_col: str = "run_epoch") -> DataFrame:

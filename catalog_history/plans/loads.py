@@ -21,7 +21,7 @@ from catalog_history.operators.snapshot import (
     latest_copy,
     staged_rows,
 )
-from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, FACT_COLUMNS
+from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS
 from catalog_history.sources.warehouse import Warehouse
 
 BASE_LIST = "base"
@@ -207,6 +207,3 @@ def scd2_refresh_all_runs(
         dim = refresh_run(wh, one, null_safe, write_staging=False)
     return dim.select(*DIMENSION_COLUMNS)
 
-
-def facts_now(wh: Warehouse) -> DataFrame:
-    return wh.facts().select(*FACT_COLUMNS)

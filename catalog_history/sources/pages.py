@@ -48,8 +48,6 @@ ELEMENT_SCHEMA = T.StructType(
     ]
 )
 
-REASONS = ("http_status", "malformed", "no_data", "bad_data")
-
 
 def _members(body: Column) -> Column:
     """The body as ``map<member, raw JSON text>``; null when it is not a JSON object."""
