@@ -147,19 +147,34 @@ class Warehouse:
     def append_facts(self, rows: DataFrame, batch: int, check_keys: bool = True) -> bool:
         """Append one batch of facts, matched by column name.
 
-        A batch already committed is not appended again (returns False). An
-        earlier interrupted attempt is ignored and a new attempt written. With
-        ``check_keys``, a null, repeated or already stored key raises before
-        anything is written.
+        A batch already committed is not appended again (returns False). The
+        rows are computed once: written to a pending folder that readers never
+        look at, checked there, and only then moved into the table as a
+        committed attempt. With ``check_keys``, a null, repeated or already
+        stored key raises and nothing becomes visible.
         """
         if self._batch_attempt(str(batch)):
             return False
-        rows = rows.select(*[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS])
+        attempt = uuid.uuid4().hex
+        pending = f"{self.root}/_pending/{attempt}"
+        rows.select(*[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS]).write.mode(
+            "errorifexists"
+        ).parquet(pending)
         if check_keys:
+            written = self.spark.read.schema(FACT).parquet(pending)
             # Keys embed their run epoch: only stored facts of those epochs can collide.
-            epochs = [r[0] for r in rows.select(epoch_of_key("snapshot_key")).distinct().collect() if r[0] is not None]
-            require_unique_keys(rows, self.stored_facts(batches=epochs), "snapshot_key")
-        self._write(rows, f"{self.fact_root}/batch={batch}/attempt={uuid.uuid4().hex}")
+            epochs = [
+                r[0] for r in written.select(epoch_of_key("snapshot_key")).distinct().collect() if r[0] is not None
+            ]
+            try:
+                require_unique_keys(written, self.stored_facts(batches=epochs), "snapshot_key")
+            except Exception:
+                # The pending folder was made by this call and never published.
+                self._fs.delete(self._Path(pending), True)
+                raise
+        dst = f"{self.fact_root}/batch={batch}"
+        self._fs.mkdirs(self._Path(dst))
+        self._fs.rename(self._Path(pending), self._Path(f"{dst}/attempt={attempt}"))
         return True
 
     def append_fact_batches(self, rows: DataFrame, batch_col: str = "run_epoch") -> None:
