@@ -123,3 +123,35 @@ def fetch_pages(
         .load()
         .withColumn("landed_at", F.current_timestamp())
     )
+
+
+def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved responses laid out as ``<folder>/<run_epoch>/<page_cursor>.json``, one row per file.
+
+    Spark's whole-text reader spreads the files over tasks; run and cursor
+    come from each file's path. A ``<file>.status`` file beside a response
+    holds its HTTP status when it was not 200.
+    """
+    files = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    )
+    pattern = r"/(\d+)/(\d+)\.json(\.status)?$"
+    parsed = files.select(
+        F.regexp_extract("path", pattern, 1).cast("long").alias("run_epoch"),
+        F.regexp_extract("path", pattern, 2).cast("int").alias("page_cursor"),
+        (F.regexp_extract("path", pattern, 3) != "").alias("_is_status"),
+        "body",
+    ).where(F.col("run_epoch").isNotNull())
+    bodies = parsed.where(~F.col("_is_status")).drop("_is_status")
+    statuses = parsed.where(F.col("_is_status")).select(
+        "run_epoch", "page_cursor", F.trim("body").cast("int").alias("_status")
+    )
+    return bodies.join(statuses, ["run_epoch", "page_cursor"], "left").select(
+        "run_epoch",
+        "page_cursor",
+        F.coalesce("_status", F.lit(200)).alias("http_status"),
+        "body",
+    )

@@ -26,3 +26,18 @@ def test_fetch_pages_from_saved_responses(spark):
     assert got == [(100, 0, 200), (100, 40, 429), (100, 80, 200), (200, 0, 200), (200, 40, 200), (200, 80, 404)]
     bodies = {(r.run_epoch, r.page_cursor): r.body for r in pages.collect()}
     assert bodies[(200, 40)] == '{"data": [{"id": 240}]}'
+
+
+def test_read_saved_pages_matches_fetch(spark):
+    from catalog_history.sources.paged_api import read_saved_pages
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up saved responses for one run, one of them throttled.
+    os.makedirs(f"{folder}/100")
+    for cursor in (0, 40):
+        with open(f"{folder}/100/{cursor}.json", "w", encoding="utf-8") as fh:
+            fh.write('{"data": []}')
+    with open(f"{folder}/100/40.json.status", "w", encoding="utf-8") as fh:
+        fh.write("502\n")
+    got = sorted((r.run_epoch, r.page_cursor, r.http_status, r.body) for r in read_saved_pages(spark, folder).collect())
+    assert got == [(100, 0, 200, '{"data": []}'), (100, 40, 502, '{"data": []}')]
