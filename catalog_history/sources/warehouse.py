@@ -192,7 +192,12 @@ class Warehouse:
         )
         attempt = uuid.uuid4().hex
         bulk = f"{self.root}/_incoming/{attempt}"
-        todo.write.mode("errorifexists").partitionBy("batch").parquet(bulk)
+        # Range partitioning on (batch, key) gives each task a contiguous slice: a small batch
+        # lands in one or two files, a large one is split evenly over many tasks.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        todo.repartitionByRange(parts, "batch", "snapshot_key").write.mode("errorifexists").partitionBy(
+            "batch"
+        ).parquet(bulk)
         for b in self._children(bulk, "batch="):
             if self._batch_attempt(b):
                 continue
