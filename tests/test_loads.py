@@ -115,3 +115,18 @@ def test_refresh_all_runs_laws(spark, sf0001):
     for (e1, k1), (e2, k2) in zip(made, made[1:]):
         if e1 < e2:
             assert k1 < k2
+
+
+def test_late_page_corrections(spark, sf0001):
+    from catalog_history.plans import reconcile
+
+    t = Tables(spark, sf0001)
+    corrections = catalog.late_page_reconciliation(spark, sf0001)
+    kinds = {(r.table_name, r.correction) for r in corrections.collect()}
+    assert kinds <= {(tb, c) for tb in ("fact_sales", "dim_product") for c in ("added", "removed", "changed")}
+    # With every page on time there is nothing to correct.
+    timely = reconcile.on_time_rows(t.listings, t.shop_runs)
+    none = reconcile.late_page_corrections(
+        _wh(spark, t), _wh(spark, t), timely, t.shop_runs, t.product_allowlist, t.category_fixes
+    )
+    assert none.count() == 0
