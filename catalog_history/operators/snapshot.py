@@ -338,3 +338,17 @@ def conflicting_copies(listings: DataFrame, compared: Sequence[str] = COMPARED_C
         differing.alias("differing_columns"),
         tracked.alias("tracked_conflict"),
     )
+
+
+def union_snapshots(*frames: DataFrame) -> DataFrame:
+    """Concatenate page frames by column name, keeping duplicates; missing columns become null.
+
+    Pages of one crawl can carry different members; matching by name keeps
+    every member and never pairs values by position.
+    """
+    if not frames:
+        raise ValueError("no frames to concatenate")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

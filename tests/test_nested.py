@@ -52,3 +52,12 @@ def test_flatten_amplitude_replaces_top_level_seller_type(spark):
     assert rows[2].seller_type is None and rows[2].primary_category_name is None
     assert rows[3].seller_type is None and rows[3].is_imported is None
     assert "visible_impression_info" not in out.columns
+
+
+def test_union_snapshots_matches_by_name(spark):
+    from catalog_history.operators.snapshot import union_snapshots
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, name string")
+    b = spark.createDataFrame([("y", 2, 5)], "name string, id bigint, extra int")
+    got = sorted(tuple(r) for r in union_snapshots(a, b, a).collect())
+    assert got == [(1, "x", None), (1, "x", None), (2, "y", 5)]
