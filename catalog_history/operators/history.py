@@ -276,7 +276,7 @@ def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
         (F.sum("_raw") - F.sum("_rows")).alias("n_repeats"),
         F.sum(F.col("_late").cast("long")).alias("n_late_pages"),
     )
-    summary = summarize_copies(slots.select(*PAGE_SLOT, "id", *compared), compared)
+    summary = summarize_copies(slots.select(*PAGE_SLOT, "id", *compared), compared, categories=False)
     conflict = F.lit(False)
     for c in compared:
         conflict = conflict | ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))

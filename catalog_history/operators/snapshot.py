@@ -280,9 +280,15 @@ def copy_summary(listings: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS
     return summarize_copies(drop_repeats(listings.select(*PAGE_SLOT, "id", *compared)), compared)
 
 
-def summarize_copies(rows: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
-    """:func:`copy_summary` over rows that are already free of exact repeats."""
-    cats = {f"cat_{c}": amplitude_field(c, rows.schema) for c in CATEGORY_FIELDS}
+def summarize_copies(
+    rows: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS, categories: bool = True
+) -> DataFrame:
+    """:func:`copy_summary` over rows that are already free of exact repeats.
+
+    ``categories=False`` leaves out the per-category comparison when only the
+    compared columns matter.
+    """
+    cats = {f"cat_{c}": amplitude_field(c, rows.schema) for c in CATEGORY_FIELDS} if categories else {}
     rows = rows.withColumns(cats)
     aggs = [F.count(F.lit(1)).alias("n_copies")]
     for c in (*compared, *cats):
