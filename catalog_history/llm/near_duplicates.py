@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                                         F.min_by(F.struct("class_id", "component"), F.xxhash64("class_id", "key")).alias("pivot"))
         rows = stored(rows.join(split.where("low < high").select("key", "pivot"), "key"), "open-groups")
         # Another pivot pays while pivots still join components; then the few pairs left are tried one by one.
-        last = found.count() * 100 < pairs.count()
+        last = found.count() * 100 <= pairs.count()
         if last:
             pairs = _apart(rows, known, similarity)
         else:
