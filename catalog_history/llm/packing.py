@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from catalog_history.llm.storage import stored
 from catalog_history.llm.text import slices
-from catalog_history.llm.tokens import ChunkTokenizer
+from catalog_history.llm.tokens import chunk_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
 
     def cut(batches):
-        tokenizer = ChunkTokenizer(tokenizer_path)
+        tokenizer = chunk_tokenizer(tokenizer_path)
         end = np.uint32(end_id).tobytes()
         width = 4 * capacity
         for batch in slices(batches):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_history.llm.text import slices
-from catalog_history.llm.tokens import ChunkTokenizer
+from catalog_history.llm.tokens import ChunkTokenizer, chunk_tokenizer
 
 _CHUNK = re.compile(r"[^ \t\n\r]+")
 
@@ -88,7 +88,7 @@ def count_edited(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     names = ["n_tokens", "n_edits", "n_tokens_edited", "n_chunks", "n_encoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_path)
+        tokenizer = chunk_tokenizer(tokenizer_path)
         for batch in slices(batches):
             rows = []
             for text, edits in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist()):

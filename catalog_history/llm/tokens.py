@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import cache
 
 from catalog_history.llm.text import WordCache
 
@@ -29,7 +30,7 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.chunks = WordCache(self._encode, limit=700_000)
+        self.chunks = WordCache(self._encode, limit=1_500_000)
 
     def _encode(self, chunk: str) -> bytes:
         word = chunk[:-1] if chunk[-1:] in (".", ",") else chunk
@@ -52,3 +53,9 @@ class ChunkTokenizer:
 
     def count(self, text: str) -> int:
         return len(self.ids(text)) // 4
+
+
+@cache
+def chunk_tokenizer(path: str) -> ChunkTokenizer:
+    """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
+    return ChunkTokenizer(path)
