@@ -36,34 +36,32 @@ class LanguageModel:
     def __init__(self, counts: list[tuple[str, str, bool, int]], cached_words: int = 400_000):
         self.languages = sorted({language for language, *_ in counts})
         column = {language: i for i, language in enumerate(self.languages)}
-        self.words: dict[str, np.ndarray] = {}
-        self.grams: dict[str, np.ndarray] = {}
+        self.words: dict[str, int] = {}  # rows of the table of log frequencies
+        self.grams: dict[str, int] = {}
+        self.log = np.zeros((sum(1 for _ in {(t, w) for _, t, w, _ in counts}), len(column)), np.float32)
+        sizes = np.zeros(len(self.log), int)
         for language, term, is_word, n in counts:
             table = self.words if is_word else self.grams
-            table.setdefault(term, np.zeros(len(column), np.float32))[column[language]] = n
-        for table in (self.words, self.grams):
+            row = table.setdefault(term, len(self.words) + len(self.grams))
+            self.log[row, column[language]] = n
+            sizes[row] = 0 if is_word else len(term)
+        for size in np.unique(sizes):
             # Terms of one length compete with each other; 0.5 stands for a term never seen.
-            totals = {n: np.zeros(len(column)) for n in {self._size(table, t) for t in table}}
-            for term, row in table.items():
-                totals[self._size(table, term)] += row
-            for term, row in table.items():
-                table[term] = np.log((row + 0.5) / (totals[self._size(table, term)] + 0.5 * len(table))).astype(np.float32)
+            rows = sizes == size
+            self.log[rows] = np.log((self.log[rows] + 0.5) / (self.log[rows].sum(0) + 0.5 * rows.sum()))
         self.cached_words = cached_words
         self.places: dict[str, int] = {}
         self.scores = np.zeros((1024, len(column)), np.float32)
 
-    def _size(self, table: dict, term: str) -> int:
-        return 0 if table is self.words else len(term)
-
     def word(self, word: str) -> np.ndarray:
         """Log score of one word per language."""
         if (row := self.words.get(word)) is not None:
-            return row
+            return self.log[row]
         word = f" {word} "
         rows = [next((self.grams[g] for n in GRAMS if len(g := word[i : i + n]) == n and g in self.grams), None)
                 for i in range(len(word) - 1)]
         rows = [r for r in rows if r is not None]
-        return sum(rows) / len(rows) if rows else np.zeros(len(self.languages), np.float32)
+        return self.log[rows].mean(0) if rows else np.zeros(len(self.languages), np.float32)
 
     def _place(self, word: str) -> int:
         at = self.places[word] = len(self.places)
