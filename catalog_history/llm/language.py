@@ -8,6 +8,7 @@ unseen word is scored by its n-grams, at every place the longest one that is kno
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -49,6 +50,7 @@ class LanguageModel:
             # Terms of one length compete with each other; 0.5 stands for a term never seen.
             rows = sizes == size
             self.log[rows] = np.log((self.log[rows] + 0.5) / (self.log[rows].sum(0) + 0.5 * rows.sum()))
+        self.key = uuid.uuid4().hex
         self.cached_words = cached_words
         self.places: dict[str, int] = {}
         self.scores = np.zeros((1024, len(column)), np.float32)
@@ -57,11 +59,13 @@ class LanguageModel:
         """Log score of one word per language."""
         if (row := self.words.get(word)) is not None:
             return self.log[row]
-        word = f" {word} "
-        rows = [next((self.grams[g] for n in GRAMS if len(g := word[i : i + n]) == n and g in self.grams), None)
-                for i in range(len(word) - 1)]
-        rows = [r for r in rows if r is not None]
-        return self.log[rows].mean(0) if rows else np.zeros(len(self.languages), np.float32)
+        word, grams, rows = f" {word} ", self.grams, []
+        for i in range(len(word) - 1):
+            for n in GRAMS:
+                if (row := grams.get(word[i : i + n])) is not None:
+                    rows.append(row)
+                    break
+        return self.log.take(rows, 0).sum(0) / len(rows) if rows else np.zeros(len(self.languages), np.float32)
 
     def _place(self, word: str) -> int:
         at = self.places[word] = len(self.places)
@@ -88,7 +92,18 @@ class LanguageModel:
         return self.languages[best], float(belief[best] / belief.sum())
 
 
-def fit(docs: DataFrame, per_language: int = 4000, terms: int = 400_000) -> LanguageModel:
+#: The model last used in a worker process, with the words it has scored.
+_last: list[LanguageModel] = []
+
+
+def _known(model: LanguageModel) -> LanguageModel:
+    """The same model as an earlier task of this process left it, if there was one."""
+    if not _last or _last[0].key != model.key:
+        _last[:] = [model]
+    return _last[0]
+
+
+def fit(docs: DataFrame, per_language: int = 4000, terms: int = 200_000) -> LanguageModel:
     """Fit a model on at most about ``per_language`` documents of each language.
 
     ``docs`` needs doc_id, text and lang; rows without text or lang are left out. The
@@ -135,8 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here = _known(model)
         for batch in slices(batches):
-            found = [model.predict(text) for text in batch.column("text").to_pylist()]
+            found = [here.predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"])
