@@ -124,7 +124,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         run, "vec_id long, vector binary")
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97, sample: int = 20_000,
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.95, sample: int = 20_000,
                        leaf_rows: int = 256, calibration: int = 200) -> DataFrame:
     """The k nearest other rows, by cosine, of every row that ``is_query`` (a condition on vec_id) selects.
 
@@ -168,24 +168,31 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, recall: float =
 
     visiting = stored(queries.select("class", "vector").mapInPandas(walk, "class long, vector binary, leaf long"), "visits")
 
+    # Neighbouring leaves are compared together, so that a query returns one short list for all of them.
+    branch = F.floor(F.col("leaf") / max(1, BLOCK // leaf_rows)).alias("branch")
+
     def blocks(df: DataFrame) -> DataFrame:
-        """How many blocks each leaf needs; a table with one row per leaf."""
-        return df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+        """How many blocks each branch needs; a table with one row per branch."""
+        return df.groupBy(branch).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
 
-    sizes = F.broadcast(blocks(placed).withColumnRenamed("n", "of").join(blocks(visiting).withColumnRenamed("n", "by"), "leaf"))
+    sizes = F.broadcast(blocks(placed).withColumnRenamed("n", "of").join(blocks(visiting).withColumnRenamed("n", "by"), "branch"))
 
     def dealt(df: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
         """Put each row in one block of its own side, to meet all blocks of the other side."""
-        return (df.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64("class"), F.col(own_blocks)).cast("int"))
+        return (df.select("class", "vector", "leaf", branch).join(sizes, "branch").withColumn(own, F.pmod(F.xxhash64("class"), F.col(own_blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))))
 
     left, right = dealt(visiting, "b", "by", "v", "of"), dealt(placed, "v", "of", "b", "by")
 
     def compare(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        return _best(_matrix(q["vector"]), q["class"].to_numpy(), _matrix(v["vector"]), v["class"].to_numpy(), k + 1)
-
-    key = ["leaf", "v", "b"]
-    near = (left.select(*key, "class", "vector").groupBy(*key).cogroup(right.select(*key, "class", "vector").groupBy(*key))
+        rows = dict(tuple(v.groupby("leaf")))
+        parts = [_best(_matrix(asking["vector"]), asking["class"].to_numpy(), _matrix(rows[leaf]["vector"]),
+                       rows[leaf]["class"].to_numpy(), k + 1) for leaf, asking in q.groupby("leaf") if leaf in rows]
+        near = pd.concat([_best(np.empty((0, 1)), np.empty(0), np.empty((0, 1)), np.empty(0), k), *parts])
+        return near.sort_values(["query", "score", "found"], ascending=[True, False, True]).groupby("query").head(k + 1)
+
+    key, columns = ["branch", "v", "b"], ["class", "vector", "leaf"]
+    near = (left.select(*key, *columns).groupBy(*key).cogroup(right.select(*key, *columns).groupBy(*key))
             .applyInPandas(compare, "query long, found long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
     near = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")
