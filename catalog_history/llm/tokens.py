@@ -30,7 +30,7 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.chunks = WordCache(self._encode, limit=1_500_000)
+        self.chunks = WordCache(self._encode, limit=800_000)
 
     def _encode(self, chunk: str) -> bytes:
         word = chunk[:-1] if chunk[-1:] in (".", ",") else chunk
