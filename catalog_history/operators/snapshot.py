@@ -206,8 +206,6 @@ def staged_rows(
     rows = listings
     if runs is not None:
         rows = rows.join(runs.select("run_epoch").distinct(), "run_epoch", "left_semi")
-    if allowlist is not None and list_name is not None:
-        rows = keep_listed(rows, allowlist, list_name)
     rows = rows.select(
         "run_epoch",
         "page_cursor",
@@ -218,7 +216,10 @@ def staged_rows(
         "availability",
         *[amplitude_field(c, listings.schema).alias(c) for c in CATEGORY_FIELDS],
     )
+    # Copies are reduced before the allow-list join, so a hot product reaches it as one row per run.
     obs = latest_copy(rows, ["name", "original_price", "availability", *CATEGORY_FIELDS])
+    if allowlist is not None and list_name is not None:
+        obs = keep_listed(obs, allowlist, list_name)
     obs = obs.withColumnRenamed("id", "product_id")
     if fixes is not None:
         obs = apply_corrections(obs, fixes).drop("corrected")

@@ -30,7 +30,7 @@ QUANTITY_OFFSET = 4
 
 
 class DimensionNotEmpty(RuntimeError):
-    """An initial load was asked to run on a dimension that already holds rows."""
+    """An initial load was asked to run on tables that already hold rows."""
 
 
 def runs_of_flow(runs: DataFrame, flow: str, listings: DataFrame | None = None) -> DataFrame:
@@ -55,12 +55,13 @@ def run_facts(
     rows = listings
     if runs is not None:
         rows = rows.join(runs.select("run_epoch"), "run_epoch", "left_semi")
-    if allowlist is not None:
-        rows = keep_listed(rows, allowlist, list_name)
+    # Copies are reduced before the allow-list join, so a hot product reaches it as one row per run.
     obs = latest_copy(
         rows.select("run_epoch", "page_cursor", "page_position", "id", *FACT_SOURCE_COLUMNS),
         list(FACT_SOURCE_COLUMNS),
     )
+    if allowlist is not None:
+        obs = keep_listed(obs, allowlist, list_name)
     facts = fact_projection(obs, quantity_offset)
     return facts.withColumn("run_epoch", F.substring_index("snapshot_key", "_", -1).cast("long"))
 
@@ -75,14 +76,16 @@ def initial_load(
 ) -> DataFrame:
     """First dimension and facts from one daily run into empty tables.
 
-    Creates the tables with their declared schemas, refuses to run when the
-    dimension already holds rows, writes one open version per allow-listed
+    Creates the tables with their declared schemas, refuses to run when either
+    already holds rows, writes one open version per allow-listed
     product (keys 1..n) and one fact per same product pointing at it.
     Returns the dimension as written.
     """
     wh.create_tables()
     if not wh.dimension().isEmpty():
         raise DimensionNotEmpty("the product dimension already holds rows; an initial load would duplicate them")
+    if not wh.stored_facts().isEmpty():
+        raise DimensionNotEmpty("the fact table already holds rows; an initial load would duplicate them")
     if run_epoch is None:
         run_epoch = runs_of_flow(runs, "daily", listings).agg(F.min("run_epoch")).first()[0]
     one_run = runs.where(F.col("run_epoch") == F.lit(run_epoch)).select("run_epoch")
@@ -102,9 +105,9 @@ def daily_fact_load(
 ) -> DataFrame:
     """Append the facts of every daily run with listings and re-key all facts.
 
-    Runs are appended in one job, one committed batch folder per run; a run
-    already committed is skipped and keys already stored are not added
-    again. The dimension is left as it is. Returns all facts re-keyed.
+    Runs are appended in one job, one committed batch folder per run. Keys
+    already stored are not added again, so a repeated load adds just the
+    products that landed late. The dimension is left as it is. Returns all facts re-keyed.
     """
     wh.create_tables()
     daily = runs_of_flow(runs, "daily", listings)

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from catalog_history.session import new_work_dir
+
 PAGE_SCHEMA = "run_epoch bigint, page_cursor int, http_status int, fetched_at timestamp, body string"
 
 
@@ -107,11 +109,12 @@ def fetch_pages(
     """Fetch every run's pages in parallel cursor ranges and return the landed responses.
 
     ``runs`` names the crawl runs (``run_epoch``); their list is one value
-    per run and is passed to the source as an option.
+    per run and is passed to the source as an option. The responses are written
+    once, below the shared folder, and read back: later actions fetch nothing.
     """
     spark.dataSource.register(PagedApiSource)
     epochs = sorted(r[0] for r in runs.select("run_epoch").distinct().collect())
-    return (
+    pages = (
         spark.read.format("shop_pages")
         .option("url", url_template)
         .option("runs", ",".join(str(e) for e in epochs))
@@ -123,6 +126,9 @@ def fetch_pages(
         .load()
         .withColumn("landed_at", F.current_timestamp())
     )
+    landed = new_work_dir(spark, "fetched-pages")
+    pages.write.parquet(landed)
+    return spark.read.schema(pages.schema).parquet(landed)
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:

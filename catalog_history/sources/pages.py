@@ -79,10 +79,13 @@ def check_pages(pages: DataFrame) -> DataFrame:
     """
     m = _members(F.col("body"))
     data = m["data"]
-    is_array = F.coalesce(F.ltrim(data).startswith("["), F.lit(False))
+    # Read as an array, a string that merely looks like a list gives null.
+    is_array = F.from_json("body", "data array<string>")["data"].isNotNull()
+    # Wrapped as a list, a body with anything after its object is no single element.
+    is_one = F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
-        .when(m.isNull(), F.lit("malformed"))
+        .when(m.isNull() | ~is_one, F.lit("malformed"))
         .when(data.isNull(), F.lit("no_data"))
         .when(~is_array, F.lit("bad_data"))
     )

@@ -110,15 +110,20 @@ class Warehouse:
         self._write(dim.select(*DIMENSION_COLUMNS), path)
         return self.spark.read.schema(DIMENSION).parquet(path)
 
-    def _batch_attempt(self, batch: str) -> str | None:
-        """The committed attempt of a fact batch, if any (the first by name)."""
+    def _batch_attempts(self, batch: str) -> list[str]:
+        """The committed appends of a fact batch; later ones hold rows that landed late."""
         root = f"{self.fact_root}/batch={batch}"
         done = [a for a in self._children(root, "attempt=") if self._committed(f"{root}/attempt={a}")]
-        return f"{root}/attempt={done[0]}" if done else None
+        return [f"{root}/attempt={a}" for a in done]
+
+    def _publish(self, source: str, target: str) -> None:
+        """Move a written folder into the table, or fail."""
+        if not self._fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"could not move {source} to {target}")
 
     def fact_batches(self) -> list[str]:
         """Batches with a committed append."""
-        return [b for b in self._children(self.fact_root, "batch=") if self._batch_attempt(b)]
+        return [b for b in self._children(self.fact_root, "batch=") if self._batch_attempts(b)]
 
     def stored_facts(self, batches: list[int] | None = None) -> DataFrame:
         """Committed fact rows with the keys they were loaded with.
@@ -131,7 +136,7 @@ class Warehouse:
         if batches is not None:
             wanted = {str(b) for b in batches}
             names = [b for b in names if b in wanted]
-        parts = [p for p in (self._batch_attempt(b) for b in names) if p]
+        parts = [p for b in names for p in self._batch_attempts(b)]
         out = self.spark.read.schema(FACT).parquet(*parts) if parts else self.spark.createDataFrame([], FACT)
         if self.base_facts is not None:
             base = self.base_facts.select(*FACT_COLUMNS)
@@ -144,17 +149,14 @@ class Warehouse:
         """All committed facts, each pointing at its product's active version."""
         return rekey_facts(self.stored_facts(), self.dimension()).select(*FACT_COLUMNS)
 
-    def append_facts(self, rows: DataFrame, batch: int, check_keys: bool = True) -> bool:
+    def append_facts(self, rows: DataFrame, batch: int, check_keys: bool = True) -> None:
         """Append one batch of facts, matched by column name.
 
-        A batch already committed is not appended again (returns False). The
-        rows are computed once: written to a pending folder that readers never
+        The rows are computed once: written to a pending folder that readers never
         look at, checked there, and only then moved into the table as a
         committed attempt. With ``check_keys``, a null, repeated or already
         stored key raises and nothing becomes visible.
         """
-        if self._batch_attempt(str(batch)):
-            return False
         attempt = uuid.uuid4().hex
         pending = f"{self.root}/_pending/{attempt}"
         rows.select(*[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS]).write.mode(
@@ -174,19 +176,16 @@ class Warehouse:
                 raise
         dst = f"{self.fact_root}/batch={batch}"
         self._fs.mkdirs(self._Path(dst))
-        self._fs.rename(self._Path(pending), self._Path(f"{dst}/attempt={attempt}"))
-        return True
+        self._publish(pending, f"{dst}/attempt={attempt}")
 
     def append_fact_batches(self, rows: DataFrame, batch_col: str = "run_epoch") -> None:
         """Append facts of many batches in one job, one committed folder per batch.
 
-        Batches already committed are skipped. The rows are written once,
+        ``rows`` must hold no key that is stored already. They are written once,
         partitioned by batch, then each batch folder is moved into the table
         and marked committed.
         """
-        done = [int(b) for b in self.fact_batches()]
-        todo = rows.where(~F.col(batch_col).isin(done)) if done else rows
-        todo = todo.select(
+        todo = rows.select(
             F.col(batch_col).alias("batch"),
             *[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS],
         )
@@ -199,11 +198,9 @@ class Warehouse:
             "batch"
         ).parquet(bulk)
         for b in self._children(bulk, "batch="):
-            if self._batch_attempt(b):
-                continue
             dst = f"{self.fact_root}/batch={b}"
             self._fs.mkdirs(self._Path(dst))
-            self._fs.rename(self._Path(f"{bulk}/batch={b}"), self._Path(f"{dst}/attempt={attempt}"))
+            self._publish(f"{bulk}/batch={b}", f"{dst}/attempt={attempt}")
             self._fs.create(self._Path(f"{dst}/attempt={attempt}/_SUCCESS")).close()
 
     def replace_staging(self, staged: DataFrame) -> DataFrame:

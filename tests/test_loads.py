@@ -130,3 +130,23 @@ def test_late_page_corrections(spark, sf0001):
         _wh(spark, t), _wh(spark, t), timely, t.shop_runs, t.product_allowlist, t.category_fixes
     )
     assert none.count() == 0
+
+
+def test_repeated_load_adds_products_that_landed_late(spark, sf0001):
+    t = Tables(spark, sf0001)
+    early = t.listings.where(F.col("id") % 7 != 3)
+    twice, once = _wh(spark), _wh(spark)
+    n_early = loads.daily_fact_load(twice, early, t.shop_runs, t.product_allowlist).count()
+    late = loads.daily_fact_load(twice, t.listings, t.shop_runs, t.product_allowlist)
+    whole = loads.daily_fact_load(once, t.listings, t.shop_runs, t.product_allowlist)
+    assert {r.snapshot_key for r in late.collect()} == {r.snapshot_key for r in whole.collect()}
+    assert n_early < late.count() == whole.count()
+
+
+def test_initial_load_refuses_stored_facts_and_writes_nothing(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wh = _wh(spark)
+    loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+    with pytest.raises(loads.DimensionNotEmpty):
+        loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+    assert wh.dimension().isEmpty()

@@ -72,3 +72,11 @@ def test_payload_field_inventory_counts_nulls(spark):
     assert got["mystery"] == (1, 1)
     assert got["quantity_sold"] == (2, 1)
     assert got["id"] == (2, 0)
+
+
+def test_text_that_looks_like_a_list_and_trailing_text_are_refused(spark):
+    # Made-up bodies that a lenient parser would accept.
+    bodies = ['{"data":"[1]"}', '{"data":[]} junk', '{"data":[]}']
+    rows = [(i, 1, i, 200, None, None, b) for i, b in enumerate(bodies)]
+    found = {r.page_key: r.is_valid for r in validate_pages(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {0: False, 1: False, 2: True}
