@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from catalog_history.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Quality weights of texts whose words have a usual, an unusual and an odd length on average.
+WEIGHTS = (1.0, 0.6, 0.25)
+#: Documents for one range of keys, on average.
+RANGE_ROWS = 20_000
 
 
 def quality_weight(size: Column, chars: Column) -> Column:
-    """1 for texts whose words have a usual length on average, down to 0.25 for odd ones."""
+    """One of WEIGHTS, by the mean length of a text's words."""
     mean = chars / F.greatest(size, F.lit(1))
-    return F.when(mean.between(4, 9), 1.0).when(mean.between(3, 14), 0.6).otherwise(0.25)
+    return F.when(mean.between(4, 9), WEIGHTS[0]).when(mean.between(3, 14), WEIGHTS[1]).otherwise(WEIGHTS[2])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -51,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                seed: int = 17, ranges: int = 256) -> DataFrame:
+                seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` needs doc_id, text and source. Returns one row per document: doc_id, source,
@@ -65,9 +69,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0**-53)
     sized = (docs.select("doc_id", "source", size.alias("size"), chars.alias("chars"), drawn.alias("u"))
              .withColumn("key", -F.log1p(-F.col("u")) / quality_weight(F.col("size"), F.col("chars"))))
-    # Equal ranges of the unit interval hold about as many exponential keys each.
-    sized = stored(sized.select("doc_id", "source", "size", "key",
-                                F.floor((1 - F.exp(-F.col("key"))) * ranges).alias("range")), "sizes")
+    sized = stored(sized.select("doc_id", "source", "size", "key"), "sizes")
+    # The mean of the weights' distributions rises with the key, and whatever weights the documents
+    # have, no range of it holds more than len(WEIGHTS) times an even share of them.
+    ranges = sized.count() // RANGE_ROWS + 1
+    place = sum((1 - F.exp(-F.col("key") * w) for w in WEIGHTS), F.lit(0.0)) / len(WEIGHTS)
+    sized = sized.withColumn("range", F.floor(place * ranges))
     by_range = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     by_range = by_range.withColumn("before", F.coalesce(F.sum("range_size").over(in_order), F.lit(0)))
