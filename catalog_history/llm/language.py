@@ -32,9 +32,13 @@ def _grams(word: str) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams by language, and a growing table of word scores."""
+    """Log frequencies of words and n-grams by language, and a growing table of scores.
 
-    def __init__(self, counts: list[tuple[str, str, bool, int]], cached_words: int = 400_000):
+    Texts are split at white space, which no word spans; the table has a row for every
+    piece seen, emptied when the pieces exceed ``cached_chars``.
+    """
+
+    def __init__(self, counts: list[tuple[str, str, bool, int]], cached_chars: int = 3_000_000):
         self.languages = sorted({language for language, *_ in counts})
         column = {language: i for i, language in enumerate(self.languages)}
         self.words: dict[str, int] = {}  # rows of the table of log frequencies
@@ -50,44 +54,62 @@ class LanguageModel:
             # Terms of one length compete with each other; 0.5 stands for a term never seen.
             rows = sizes == size
             self.log[rows] = np.log((self.log[rows] + 0.5) / (self.log[rows].sum(0) + 0.5 * rows.sum()))
+        self.log = np.concatenate([self.log, np.zeros((1, len(column)), np.float32)])
         self.key = uuid.uuid4().hex
-        self.cached_words = cached_words
+        self.cached_chars = cached_chars
+        self.chars = 0
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(column)), np.float32)
+        self.scores = np.zeros((1024, len(column) + 1), np.float32)  # the last column counts words
 
-    def word(self, word: str) -> np.ndarray:
-        """Log score of one word per language."""
+    def _rows(self, word: str) -> list[int]:
+        """Where a word's log frequencies are: its own, or those of its longest known n-grams."""
         if (row := self.words.get(word)) is not None:
-            return self.log[row]
+            return [row]
         word, grams, rows = f" {word} ", self.grams, []
         for i in range(len(word) - 1):
             for n in GRAMS:
                 if (row := grams.get(word[i : i + n])) is not None:
                     rows.append(row)
                     break
-        return self.log.take(rows, 0).sum(0) / len(rows) if rows else np.zeros(len(self.languages), np.float32)
-
-    def _place(self, word: str) -> int:
-        at = self.places[word] = len(self.places)
-        if at == len(self.scores):
+        return rows
+
+    def _add(self, pieces: list[str]) -> None:
+        """Add new pieces to the table: the sum of their words' scores, each the mean of its rows."""
+        rows, shares, starts, words = [], [], [], []
+        at = len(self.places)
+        for piece in pieces:
+            found = [piece] if piece.isalpha() else _WORD.findall(piece)
+            words.append(len(found))
+            starts.append(len(rows))
+            rows.append(-1)  # the row of zeros, for pieces without a known word
+            shares.append(1.0)
+            for word in found:
+                own = self._rows(word)
+                rows += own
+                shares += [1 / len(own)] * len(own) if own else []
+            self.places[piece] = len(self.places)
+            self.chars += len(piece)
+        while len(self.places) > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[at] = self.word(word)
-        return at
+        new = self.scores[at : len(self.places)]
+        new[:, :-1] = np.add.reduceat(self.log[rows] * np.array(shares, np.float32)[:, None], starts)
+        new[:, -1] = words
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of belief; UNKNOWN without any letter."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        if len(self.places) > self.cached_words:
+        if self.chars > self.cached_chars:
             self.places.clear()
-        words = _WORD.findall(text.lower())
-        places = self.places
-        ids = [places[w] if w in places else self._place(w) for w in words]
-        total = np.bincount(ids, minlength=1)
-        seen = np.flatnonzero(total)
-        score = total[seen] @ self.scores[seen].astype(float)
+            self.chars = 0
+        pieces = text.lower().split()
+        new = list(set(pieces).difference(self.places))
+        for i in range(0, len(new), 10_000):
+            self._add(new[i : i + 10_000])
+        *score, words = self.scores.take(list(map(self.places.__getitem__, pieces)), 0).sum(0, dtype=float)
+        score = np.array(score)
         # Words of a text are not independent: a long text counts as 20 words of evidence.
-        belief = np.exp((score - score.max()) * min(1.0, 20 / len(words)))
+        belief = np.exp((score - score.max()) * min(1.0, 20 / words))
         best = int(score.argmax())
         return self.languages[best], float(belief[best] / belief.sum())
 
