@@ -178,7 +178,9 @@ def scd2_refresh(
         run_epoch = runs_of_flow(runs, "scd2_refresh").agg(F.max("run_epoch")).first()[0]
     one = runs.where(F.col("run_epoch") == F.lit(run_epoch)).select("run_epoch")
     staged = stage_refresh(listings, one, allowlist, fixes)
-    return refresh_run(wh, staged)
+    dim = refresh_run(wh, staged)
+    wh.rekey_stored_facts()
+    return dim
 
 
 def scd2_refresh_all_runs(
@@ -194,8 +196,9 @@ def scd2_refresh_all_runs(
 
     All runs are staged in one job and written partitioned by run; each merge
     then reads only its own run's folder (that written stage stands in for
-    the staging table). Facts are re-keyed on read after every run. Returns
-    the final dimension.
+    the staging table). Stored facts are re-keyed once, to the last result,
+    which replaces whatever keys the runs before it would give. Returns the
+    final dimension.
     """
     refresh = runs_of_flow(runs, "scd2_refresh", listings)
     staged_path = f"{scratch}/staged"
@@ -208,5 +211,7 @@ def scd2_refresh_all_runs(
     for epoch in epochs:
         one = staged_all.where(F.col("run_epoch") == F.lit(epoch))
         dim = refresh_run(wh, one, null_safe, write_staging=False)
+    if epochs:
+        wh.rekey_stored_facts()
     return dim.select(*DIMENSION_COLUMNS)
 

@@ -7,15 +7,15 @@ is committed by Spark's ``_SUCCESS`` marker:
 * the dimension is a series of versions ``dim_product/version=<n>``; readers
   take the newest committed one, so a failed merge leaves the previous
   version in force and nobody ever sees half a merge;
-* facts are append-only, one folder per batch ``fact_sales/batch=<epoch>``,
-  written as ``attempt=<id>`` sub-folders; an attempt without a marker is a
+* facts are appended, one folder per batch
+  ``fact_sales/generation=<n>/batch=<epoch>``, written as ``attempt=<id>`` sub-folders; an attempt without a marker is a
   partial append, ignored by readers, and the next attempt writes afresh, so
   an interrupted load is finished by simply running it again;
 * staging holds only the latest staged snapshot, as its own versions.
 
-Facts keep the surrogate key they were loaded with; :meth:`Warehouse.facts`
-re-keys them to the current dimension when read, which is what re-keying
-every stored row after each load amounts to, without rewriting history.
+Re-keying writes the facts with their products' active versions as a new
+generation, which readers see only when it is whole. :meth:`Warehouse.facts`
+also re-keys on read, so facts loaded since then are right as well.
 Stored tables that already exist elsewhere can be attached read-only as the
 base version (dimension) or base batch (facts).
 """
@@ -71,7 +71,11 @@ class Warehouse:
 
     @property
     def fact_root(self) -> str:
-        return f"{self.root}/fact_sales"
+        """The newest generation of the fact table."""
+        return f"{self.root}/fact_sales/generation={self._generation()}"
+
+    def _generation(self) -> int:
+        return max([int(g) for g in self._children(f"{self.root}/fact_sales", "generation=")] + [0])
 
     @property
     def staging_root(self) -> str:
@@ -82,7 +86,7 @@ class Warehouse:
         if not self.dimension_exists():
             self._write(self.spark.createDataFrame([], DIMENSION), f"{self.dim_root}/version=0")
         if not self._exists(self.fact_root):
-            self._fs.mkdirs(self._Path(self.fact_root))
+            self._write(self.spark.createDataFrame([], FACT), f"{self.fact_root}/batch=0/attempt=created")
 
     def dimension_exists(self) -> bool:
         return self.base_dimension is not None or bool(self._committed_versions(self.dim_root))
@@ -138,7 +142,7 @@ class Warehouse:
             names = [b for b in names if b in wanted]
         parts = [p for b in names for p in self._batch_attempts(b)]
         out = self.spark.read.schema(FACT).parquet(*parts) if parts else self.spark.createDataFrame([], FACT)
-        if self.base_facts is not None:
+        if self.base_facts is not None and self._generation() == 0:  # later generations hold the base rows
             base = self.base_facts.select(*FACT_COLUMNS)
             if batches is not None:
                 base = base.where(epoch_of_key("snapshot_key").isin([int(b) for b in batches]))
@@ -149,6 +153,20 @@ class Warehouse:
         """All committed facts, each pointing at its product's active version."""
         return rekey_facts(self.stored_facts(), self.dimension()).select(*FACT_COLUMNS)
 
+    def rekey_stored_facts(self) -> None:
+        """Store every fact with its product's active version, as a new generation of the table."""
+        target = f"{self.root}/fact_sales/generation={self._generation() + 1}"
+        attempt = uuid.uuid4().hex
+        pending = f"{self.root}/_incoming/{attempt}"
+        facts = self.facts().withColumn("batch", F.coalesce(epoch_of_key("snapshot_key"), F.lit(0)))
+        self._write_by_batch(facts.withColumn("attempt", F.lit(attempt)), pending, "batch", "attempt")
+        batches = self._children(pending, "batch=")
+        for b in batches:
+            self._fs.create(self._Path(f"{pending}/batch={b}/attempt={attempt}/_SUCCESS")).close()
+        if batches:
+            self._fs.mkdirs(self._Path(f"{self.root}/fact_sales"))
+            self._publish(pending, target)
+
     def append_facts(self, rows: DataFrame, batch: int, check_keys: bool = True) -> None:
         """Append one batch of facts, matched by column name.
 
@@ -191,18 +209,24 @@ class Warehouse:
         )
         attempt = uuid.uuid4().hex
         bulk = f"{self.root}/_incoming/{attempt}"
-        # Range partitioning on (batch, key) gives each task a contiguous slice: a small batch
-        # lands in one or two files, a large one is split evenly over many tasks.
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        todo.repartitionByRange(parts, "batch", "snapshot_key").write.mode("errorifexists").partitionBy(
-            "batch"
-        ).parquet(bulk)
+        self._write_by_batch(todo, bulk, "batch")
         for b in self._children(bulk, "batch="):
             dst = f"{self.fact_root}/batch={b}"
             self._fs.mkdirs(self._Path(dst))
             self._publish(f"{bulk}/batch={b}", f"{dst}/attempt={attempt}")
             self._fs.create(self._Path(f"{dst}/attempt={attempt}/_SUCCESS")).close()
 
+    def _write_by_batch(self, facts: DataFrame, path: str, *folders: str) -> None:
+        """Write facts into one folder per batch.
+
+        Range partitioning on (batch, key) gives each task a contiguous slice: a small batch
+        lands in one or two files, a large one is split evenly over many tasks.
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        facts.repartitionByRange(parts, "batch", "snapshot_key").write.mode("errorifexists").partitionBy(
+            *folders
+        ).parquet(path)
+
     def replace_staging(self, staged: DataFrame) -> DataFrame:
         """Make ``staged`` the whole content of the staging table; returns it read back."""
         path = f"{self.staging_root}/version={self._next_version(self.staging_root)}"

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_history.operators.keys import KeyViolation
+from catalog_history.operators.facts import rekey_facts
 from catalog_history.plans import catalog, loads
-from catalog_history.schemas import FACT_COLUMNS
+from catalog_history.schemas import FACT, FACT_COLUMNS
 from catalog_history.session import Tables
 from catalog_history.sources.warehouse import Warehouse
 
@@ -150,3 +151,25 @@ def test_initial_load_refuses_stored_facts_and_writes_nothing(spark, sf0001):
     with pytest.raises(loads.DimensionNotEmpty):
         loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
     assert wh.dimension().isEmpty()
+
+
+def test_refresh_stores_facts_with_their_new_keys(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wh = _wh(spark, t)
+    dim = loads.scd2_refresh(wh, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes)
+    on_disk = sorted(spark.read.parquet(wh.fact_root).select("snapshot_key", "product_sk").collect(), key=str)
+    wanted = rekey_facts(t.fact_sales_history, dim).select("snapshot_key", "product_sk")
+    assert on_disk == sorted(wanted.collect(), key=str)
+    assert on_disk != sorted(t.fact_sales_history.select("snapshot_key", "product_sk").collect(), key=str)
+    # A load after the re-keying still finds the keys that are stored.
+    with pytest.raises(KeyViolation):
+        wh.append_facts(t.fact_sales_history.limit(3), 123)
+    assert wh.stored_facts().count() == len(on_disk)
+
+
+def test_new_fact_table_has_its_schema_on_disk(spark):
+    wh = _wh(spark)
+    wh.create_tables()
+    stored = spark.read.parquet(wh.fact_root)
+    assert stored.isEmpty()
+    assert [(f.name, f.dataType) for f in stored.select(*FACT_COLUMNS).schema] == [(f.name, f.dataType) for f in FACT]
