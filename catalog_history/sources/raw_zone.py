@@ -4,7 +4,8 @@ The raw zone keeps each run's flattened snapshot as CSV with a header, one
 folder per run named by its epoch. The CSV dialect is chosen so that text
 round-trips exactly: quotes are escaped by doubling, embedded newlines are
 allowed (multi-line read), edge spaces are kept, and null is written as a
-marker distinct from the empty string, so ``NA`` and ``""`` stay text.
+marker distinct from the empty string, so ``NA`` and ``""`` stay text. Text that
+begins with a backslash gets another one in the file, so none looks like the marker.
 Nested values are stored as JSON text. Reading always applies a declared
 schema; nothing is inferred.
 """
@@ -73,25 +74,39 @@ def flatten_listing_rows(listings: DataFrame, quantity_offset: int = 0) -> DataF
     return df.withColumns({c: F.to_json(F.col(c), {"ignoreNullFields": "false"}) for c in nested})
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that begin with one."""
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\", r"\\\\") for c in _texts(df)})
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    """Undo :func:`_escaped`."""
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\\\", r"\\") for c in _texts(df)})
+
+
 def write_raw_csv(df: DataFrame, path: str, run_col: str = "run_epoch") -> str:
     """Write one CSV folder per run, ``<path>/run_epoch=<epoch>/``; returns ``path``."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(run_col).csv(path)
+    _escaped(df).write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(run_col).csv(path)
     return path
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SNAPSHOT) -> DataFrame:
     """Read raw CSV back with a declared schema (the run column comes from the folder name)."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return _unescaped(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
 
 
 def write_snapshot_file(df: DataFrame, folder: str, name: str) -> str:
     """Write one snapshot as ``<folder>/<name>`` (a CSV folder) and return the name."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+    _escaped(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
     return name
 
 
 def read_snapshot_file(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(f"{folder}/{name}")
+    return _unescaped(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(f"{folder}/{name}"))
 
 
 def write_curated(df: DataFrame, root: str, table: str, batch_col: str = "run_epoch") -> str:

@@ -30,6 +30,9 @@ NAMES = [
     None,
     "Sổ tay bìa cứng",
     "\\N literal",
+    "\\N",
+    "\\",
+    "\\\\N",
 ]
 
 
