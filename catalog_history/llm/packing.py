@@ -25,13 +25,15 @@ from catalog_history.llm.tokens import chunk_tokenizer
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, carried: tuple[str, ...] = ()) -> DataFrame:
     """Cut every document's token ids into pieces of at most ``capacity`` ids.
 
     Returns doc_id, piece (from 0), start (ids of the document before it), length and
     ids (little-endian unsigned 32-bit). A null or empty text gives one piece that
-    holds the end id alone. Repeated rows each give their own pieces.
+    holds the end id alone. Repeated rows each give their own pieces. Columns of ``docs``
+    named in ``carried`` are added to each piece.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried)
 
     def cut(batches):
         tokenizer = chunk_tokenizer(tokenizer_path)
@@ -39,7 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         width = 4 * capacity
         for batch in slices(batches):
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            rows = []
+            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())):
                 ids = tokenizer.ids(text or "") + end
                 for at in range(0, len(ids), width):
                     part = ids[at : at + width]
@@ -48,12 +51,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     out["start"].append(at // 4)
                     out["length"].append(len(part) // 4)
                     out["ids"].append(part)
+                    rows.append(row)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out["doc_id"], pa.int64()), pa.array(out["piece"], pa.int32()),
                  pa.array(out["start"], pa.int64()), pa.array(out["length"], pa.int64()),
-                 pa.array(out["ids"], pa.binary())], names=list(out))
+                 pa.array(out["ids"], pa.binary()), *(batch.column(c).take(pa.array(rows, pa.int64())) for c in carried)],
+                names=[*out, *carried])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.mapInArrow(cut, ", ".join([PIECES, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)]))
 
 
 class RoomTree:
@@ -107,7 +112,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def pack(pieces: DataFrame, capacity: int, group_tokens: int = 4 << 20) -> DataFrame:
     """Add sequence_id and offset to pieces of 1 to ``capacity`` tokens.
 
-    ``pieces`` needs a column length; all other columns are carried along. The pieces
+    ``pieces`` needs a column length; all other columns are carried along. Groups are dealt
+    by row_id, doc_id and piece, as far as there are such columns. The pieces
     of a sequence fill it from offset 0 without gaps. Sequence numbers are unique but
     not consecutive. An empty table stays empty.
     """
@@ -123,7 +129,7 @@ def pack(pieces: DataFrame, capacity: int, group_tokens: int = 4 << 20) -> DataF
         frame["offset"] = offset
         return frame.drop(columns="pack_group")
 
-    by = [c for c in ("doc_id", "piece") if c in pieces.columns]
+    by = [c for c in ("row_id", "doc_id", "piece") if c in pieces.columns]
     key = F.pmod(F.xxhash64(*by, F.monotonically_increasing_id()) if not by else F.xxhash64(*by), F.lit(groups))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema] + ["sequence_id long", "offset long"])
     return pieces.withColumn("pack_group", key).groupBy("pack_group").applyInPandas(place, schema)

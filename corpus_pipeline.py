@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the one before kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents`` and row_id. The first stage numbers
+the rows, and the others tell them apart by that number alone, so a doc_id may be missing
+or repeated.
 """
 
 from __future__ import annotations
@@ -15,17 +17,23 @@ from catalog_history.llm.storage import stored
 from catalog_history.session import read_table
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row_id in place of doc_id, for operators that need a unique one."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set every document's language from its text; documents without any letter go."""
-    model = language.fit(docs)
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
+    model = language.fit(_by_row(docs))
     return (language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
             .withColumn("lang", F.col("lang_pred")).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every group that shares four fifths of its five-word shingles."""
-    dropped = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates.near_duplicates(_by_row(docs)).where(~F.col("kept")).select(F.col("doc_id").alias("row_id"))
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,14 +43,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mixing.mix_sources(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("row_id"), "copies")
+    return docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids packed into sequences of 4096."""
-    return packing.pack_documents(docs, tokenizer_path())
+    pieces = packing.token_pieces(docs, tokenizer_path(), 4096, end_id=1, carried=("row_id",))
+    return packing.pack(pieces, 4096).drop("row_id")
 
 
 STAGES = [
