@@ -23,11 +23,16 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set every document's language from its text; documents without any letter go."""
+    """Set every document's language from its text; documents without any letter go.
+
+    Languages are learned from the documents that have one. Where that leaves a text's
+    language open, it is null.
+    """
     docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     model = language.fit(_by_row(docs))
-    return (language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    known = F.col("lang_pred") != language.UNKNOWN
+    return (language.identify_languages(docs, model).where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.when(known, F.col("lang_pred"))).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

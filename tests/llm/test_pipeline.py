@@ -27,3 +27,10 @@ def test_rows_without_a_unique_id_are_deduplicated_and_mixed_one_by_one(spark):
     mixed = Counter((r.doc_id, r.text) for r in found["source_mix"].collect())
     assert set(mixed) == set(texts) and set(mixed.values()) == {1, 2}
     assert Counter(r.doc_id for r in found["packing"].collect()) == Counter(i for i, _ in mixed.elements())
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    texts = ["some words", "élan", "文字", "123 456", " ", "", None]
+    docs = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)], DOCUMENTS)
+    found = after(spark, docs, "language")["language"].collect()
+    assert {r.doc_id: r.lang for r in found} == {0: None, 1: None, 2: None}
