@@ -176,22 +176,22 @@ def trained(n: int = 3000, seed: int = 5, precision: float = 0.99) -> tuple[Boos
 
 
 def find_spans(text: str, trees: BoostedTrees, thresholds: dict[str, float]) -> list[tuple[int, int, str]]:
-    """Spans with a fixed format, and selected candidates that overlap no other span."""
+    """Spans with a fixed format, and selected candidates that reach beyond those and each other."""
     taken = base_spans(text)
     if found := candidates(text):
         scores = trees.predict(np.array([features(text, *c) for c in found]))
         best = sorted((-s, c) for s, c in zip(scores.tolist(), found) if s >= thresholds[c[2]])
-        # Sorted by place, a span can only overlap its neighbours.
+        # Sorted by start, a span lies inside an earlier one if it does not end after all of them.
         chosen, last = list(taken), -1
         for _, (start, end, kind) in sorted(best, key=lambda b: (b[1][0], b[0])):
-            if start >= last:
+            if end > last:
                 chosen.append((start, end, kind))
                 last = end
         fixed = np.array(sorted((s, e) for s, e, _ in taken), np.int64).reshape(-1, 2)
         reach = np.maximum.accumulate(fixed[:, 1]) if len(fixed) else fixed[:, 1]
         for start, end, kind in chosen[len(taken) :]:
-            before = int(np.searchsorted(fixed[:, 0], end))
-            if not before or reach[before - 1] <= start:
+            before = int(np.searchsorted(fixed[:, 0], start, "right"))
+            if not before or reach[before - 1] < end:
                 taken.append((start, end, kind))
     order = {kind: i for i, kind in enumerate(BASE_KINDS + MORE_KINDS)}
     return sorted(taken, key=lambda s: (s[0], order[s[2]]))

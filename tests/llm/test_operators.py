@@ -85,6 +85,17 @@ def test_masking_hides_looser_formats_and_leaves_numbers(spark):
     assert out == {1: "call me: phone <local_phone> now", 2: "mail <email> or <ip>", 3: rows[2][1], 4: None, 5: ""}
 
 
+def hidden(text):
+    return personal_data.masked(text, personal_data.masks(personal_data.find_spans(text, *personal_data.trained())))
+
+
+def test_credentials_that_hold_a_card_number_are_masked_whole():
+    # Made-up tokens around a number that passes the check of payment cards.
+    for token in ("9fae03bd1a4111111111111111b7c0ffee12ab34", "4111111111111111fae03bd1a9b7c0ffee12ab34"):
+        out = hidden(f"token = {token} and more")
+        assert out.startswith("token = <") and out.endswith("> and more") and out.count("<") == 1
+
+
 def test_license_templates_need_their_mandatory_wording(spark):
     rows = [(1, "Permission is hereby GRANTED, free of charge"), (2, "Released under the\nMIT License."),
             (3, "All rights -- reserved; cc-by"), (4, None)]
