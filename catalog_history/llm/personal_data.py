@@ -36,7 +36,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}")
 _MASKED = re.compile(r"\s?[(\[]\s?at\s?[)\]]\s?[A-Za-z0-9-]{2,63}\s?(?:\.|[(\[]\s?dot\s?[)\]])\s?[A-Za-z]{2,12}")
-_SECRET = re.compile(r"\s?[=:]\s?[\"']?([A-Za-z0-9_/+-]{12,200})")
+#: An unbroken value with its dotted parts, then padding. One that starts like an address (//) ends at its first dot.
+_SECRET = re.compile(r"\s?[=:]\s?[\"']?(//[A-Za-z0-9_/+-]++|(?!//)[A-Za-z0-9_/+-]++(?:\.[A-Za-z0-9_/+-]++)*+)=*+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 #: Words that often stand before personal data of a kind, or before harmless numbers.
@@ -103,8 +104,9 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
     for mark in "=:":
         at = text.find(mark)
         while at >= 0:
-            if m := _SECRET.match(text, at - (text[at - 1 : at] == " ")):
-                found.append((*m.span(1), "credential"))
+            m = _SECRET.match(text, at - (text[at - 1 : at] == " "))
+            if m and len(m[1]) >= 12:
+                found.append((m.start(1), m.end(), "credential"))
             at = text.find(mark, at + 1)
     return found
 
@@ -131,7 +133,7 @@ def made_up_examples(n: int, seed: int) -> tuple[list[list[int]], list[int], lis
     letters = lambda k: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(k))
     strong = lambda k: "".join(pick.choice("abcdefABCDEFXYZxyz0123456789") for _ in range(k))
     x, y, kinds = [], [], []
-    for _ in range(n):
+    for i in range(n + n // 4):
         right, cue, span = pick.choice([
             ("local_phone", "phone", f"({digits(3)}) {digits(3)}-{digits(4)}"),
             ("local_phone", "phone", f"{digits(3)}{pick.choice('-. ')}{digits(3)}{pick.choice('-. ')}{digits(4)}"),
@@ -147,12 +149,21 @@ def made_up_examples(n: int, seed: int) -> tuple[list[list[int]], list[int], lis
             (None, "harmless", " ".join(digits(pick.randint(1, 4)) for _ in range(5))),
             (None, "harmless", f": {letters(pick.randint(12, 18))}"),
             (None, "harmless", f"= {letters(7)}-{letters(7)}"),
+        ] if i < n else [
+            # Long and dotted credentials; dotted names and versions, which are harmless after any word.
+            ("credential", "secret", f"= {'.'.join(strong(pick.randint(20, 90)) for _ in range(3))}"),
+            ("credential", "secret", f": {strong(pick.randint(45, 400))}=="),
+            (None, pick.choice(("", "secret")), f": {'.'.join(letters(pick.randint(3, 10)) for _ in range(pick.randint(2, 5)))}"),
+            (None, pick.choice(("", "secret")), f"= {letters(3)}.{letters(7)}.{letters(7).title()}{letters(6).title()}"),
+            (None, "", f": {digits(1)}.{digits(2)}.{digits(1)}-{letters(4)}.{digits(pick.randint(1, 8))}"),
         ])
         # Formats that say little by themselves only count after a fitting word.
         telling = right and (span[0] == "(" or right in ("masked_email", "credential") or span.count("-") == 2)
-        cue = pick.choice(CUES[cue]) if not telling or pick.random() < 0.6 else letters(5)
+        cue = pick.choice(CUES[cue]) if cue and (not telling or pick.random() < 0.6) else letters(5)
         text = f"{letters(4)} {letters(6)} {cue}{pick.choice((' ', ': ')) if span[0] not in ':=' else ' '}{span} {letters(5)}"
         for start, end, kind in candidates(text):
+            if i >= n and kind != "credential":
+                continue
             x.append(features(text, start, end, kind))
             y.append(int(kind == right))
             kinds.append(kind)

@@ -96,6 +96,15 @@ def test_credentials_that_hold_a_card_number_are_masked_whole():
         assert out.startswith("token = <") and out.endswith("> and more") and out.count("<") == 1
 
 
+def test_long_dotted_and_padded_credentials_are_masked_whole():
+    pick = random.Random(6)
+    made_up = lambda n: "".join(pick.choice("abcdefghijkXYZ0123456789_-") for _ in range(n))  # no real keys
+    for token in (f"{made_up(36)}.{made_up(150)}.{made_up(43)}", made_up(700), made_up(42) + "=="):
+        assert hidden(f"token = {token} and more") == "token = <credential> and more"
+    for harmless in ("value = com.example.catalogue.PageReader", "site: www.example.com", "see https://www.example.com/a1B2c3D4e5F6"):
+        assert hidden(harmless) == harmless
+
+
 def test_license_templates_need_their_mandatory_wording(spark):
     rows = [(1, "Permission is hereby GRANTED, free of charge"), (2, "Released under the\nMIT License."),
             (3, "All rights -- reserved; cc-by"), (4, None)]
