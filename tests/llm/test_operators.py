@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -156,12 +157,18 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs):
 
 
 def test_quality_measures_match_brute_force(docs):
+    found, base = {}, quality.mask(quality.POLICIES["base"])
     for r in quality.ledger(quality.measure(docs)).collect():
-        text = texts(docs)[r.doc_id] if r.doc_id < 3 else None
-        if text is None:
-            continue
-        words = WORD.findall(text)
-        assert (r.n_words, r.word_chars) == (len(words), sum(map(len, words)))
+        found[r.doc_id] = (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.failed & base != 0)
+    expected = {}
+    for i, text in texts(docs).items():
+        words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
+        windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        times = Counter(windows)
+        repeated = len({k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(8)})
+        expected[i] = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), repeated,
+                       len(words) < 20 or 100 * repeated > 30 * len(words))
+    assert found == expected
     long = next(r for r in quality.measure(docs).collect() if r.doc_id == docs.count() - 2)
     assert long.n_dup_lines == 59 and long.n_repeat_words == long.n_words
 
