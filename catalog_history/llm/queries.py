@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_history.llm import (language, licenses, mixing, near_duplicates, neighbours, packing, personal_data, quality,
-                                 token_counts, toxicity)
+                                 sharding, token_counts, toxicity)
 from catalog_history.session import read_table
 
 
@@ -98,3 +98,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in 24 shards of equal row counts; few of them move when a shard is added."""
+    placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "home_shard")
