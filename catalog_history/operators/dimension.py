@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_history.functions.change import any_differs, differing_columns
+from catalog_history.functions.change import any_differs, differing_columns, differs
 from catalog_history.operators.keys import DEFAULT_KEY_BUCKETS, assign_dense_keys, max_key
+from catalog_history.operators.snapshot import stamp_columns
 from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, TRACKED
 
 
@@ -157,6 +158,82 @@ def merge_snapshot(
     )
 
 
+def merge_history(
+    dim: DataFrame, observations: DataFrame, null_safe: bool = False, key_buckets: int = 64
+) -> DataFrame:
+    """Merge the snapshots of many runs into a type-2 dimension in one plan.
+
+    ``observations`` has one row per run and product: run_epoch, product_id and
+    the tracked attributes. The result is that of one :func:`merge_snapshot` per
+    run in epoch order. Instead of rewriting the dimension for every run, each
+    product's observations are folded in order: the fold holds the versions so
+    far, and an observation that differs from the last of them adds one. A
+    product's list is as long as the number of runs at most, whatever the data.
+
+    Keys go up by run; within a run, changed products come before new ones.
+    """
+    row = F.struct("run_epoch", *TRACKED, F.lit(None).cast("long").alias("stored_sk"))
+    seen = observations.groupBy("product_id").agg(F.array_sort(F.collect_list(row)).alias("observed"))
+    current = (
+        dim.join(seen.select("product_id"), "product_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.max(F.struct("valid_from", "product_sk", *TRACKED)).alias("cur"))
+    )
+    stored = F.array(F.struct(F.col("cur.valid_from").alias("run_epoch"), *[F.col(f"cur.{c}").alias(c) for c in TRACKED],
+                              F.col("cur.product_sk").alias("stored_sk")))
+    joined = seen.join(current, "product_id", "left").withColumn(
+        "stored", F.when(F.col("cur").isNotNull(), stored).otherwise(F.array().cast(seen.schema["observed"].dataType))
+    )
+
+    def add(versions: Column, new: Column) -> Column:
+        last = F.get(versions, F.size(versions) - 1)
+        changed = F.lit(False)
+        for c in TRACKED:
+            changed = changed | differs(last[c], new[c], null_safe)
+        stale = F.raise_error(F.concat(F.lit("a snapshot is not later than the current version it changes, of "), last["run_epoch"].cast("string")))
+        late = F.when(last["run_epoch"] < new["run_epoch"], F.concat(versions, F.array(new))).otherwise(
+            stale.cast(seen.schema["observed"].dataType))
+        return F.when(F.size(versions) == 0, F.array(new)).when(changed, late).otherwise(versions)
+
+    chains = joined.select("product_id", F.aggregate("observed", F.col("stored"), add).alias("chain"))
+    ends = F.transform("chain", lambda v, i: F.struct(
+        v.alias("v"), i.alias("place"), F.get(F.col("chain"), i + 1)["run_epoch"].alias("valid_to")))
+    versions = chains.select("product_id", F.explode(ends).alias("e")).where(
+        F.col("e.v.stored_sk").isNull() | F.col("e.valid_to").isNotNull()
+    ).select("product_id", "e.*").checkpoint()
+
+    superseded = versions.where(F.col("v.stored_sk").isNotNull()).select(
+        F.col("v.stored_sk").alias("product_sk"), "product_id", F.col("valid_to").alias("close_epoch"))
+    added = versions.where(F.col("v.stored_sk").isNull()).select(
+        "product_id", *[F.col(f"v.{c}").alias(c) for c in TRACKED], *[c.alias(n) for n, c in stamp_columns("v.run_epoch").items() if n != "valid_to"],
+        "valid_to", (F.col("v.run_epoch") * 2 + (F.col("place") == 0).cast("int")).alias("_turn"),
+    ).withColumn("is_active", F.col("valid_to").isNull()).withColumn("_version", F.struct("product_id", "valid_from"))
+    keyed = assign_dense_keys(added, "_version", max_key(dim), group_order="_turn", buckets=key_buckets)
+    return close_versions(dim, superseded).unionByName(keyed.select(*DIMENSION_COLUMNS))
+
+
+def compare_versions(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Differences between the versions a dimension should have and those it has.
+
+    Versions are matched by product and valid_from. One row per finding:
+    ``missing`` (expected, not stored), ``extra`` (stored, not expected) or
+    ``different``, with the names of the columns that differ. Null against a
+    value differs. Stored rows that share a product and valid_from are judged
+    one by one.
+    """
+    columns = (*TRACKED, "valid_to", "is_active")
+    keys = ["product_id", "valid_from"]
+    e = expected.select(*keys, F.struct(*columns).alias("expected"))
+    s = stored.select(*keys, F.col("product_sk").alias("stored_sk"), F.struct(*columns).alias("stored"))
+    both = e.join(s, keys, "full").select(
+        *keys, "stored_sk",
+        F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("different").alias("finding"),
+        F.when(F.col("stored").isNotNull() & F.col("expected").isNotNull(), differing_columns("expected", "stored", columns, null_safe=True))
+        .otherwise(F.array().cast("array<string>")).alias("differing_columns"),
+    )
+    return both.where((F.col("finding") != "different") | (F.size("differing_columns") > 0))
+
+
 def close_versions(dim: DataFrame, superseded: DataFrame) -> DataFrame:
     """Close the listed versions (``product_sk``, ``product_id``, ``close_epoch``).
 

@@ -152,3 +152,23 @@ def current_catalog(dim: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("ingestion_date").alias("last_fact_date"),
     )
     return cur.join(last, "product_id", "left")
+
+
+def version_drift(facts: DataFrame, stored_dim: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per run, how the stored facts' keys stand against their products' active versions.
+
+    ``dim`` is ``stored_dim`` after later merges. A version added by these has a key that
+    no fact can have been given, so a stored key that equals it by chance has drifted too.
+    """
+    last_key = stored_dim.select(F.coalesce(F.max("product_sk"), F.lit(0))).scalar()
+    keys = active_keys(dim)
+    j = facts.select("product_id", "product_sk", epoch_of_key("snapshot_key").alias("run_epoch")).join(keys, "product_id", "left")
+    state = (
+        F.when(F.col("active_sk").isNull(), "n_no_version")
+        .when(F.col("product_sk").isNull(), "n_unkeyed")
+        .when((F.col("product_sk") == F.col("active_sk")) & (F.col("active_sk") <= last_key), "n_current")
+        .otherwise("n_drifted")
+    )
+    counts = ("n_current", "n_drifted", "n_unkeyed", "n_no_version")
+    return j.select("run_epoch", state.alias("state")).groupBy("run_epoch").agg(
+        F.count("*").alias("n_facts"), *[F.count_if(F.col("state") == c).alias(c) for c in counts])

@@ -35,7 +35,7 @@ def assign_dense_keys(
     """
     grp = F.col(group_order) if group_order else F.lit(0)
     tagged = rows.withColumns(
-        {"_grp": grp.cast("int"), "_bucket": F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))}
+        {"_grp": grp.cast("long"), "_bucket": F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))}
     )
     numbered = tagged.withColumn(
         "_in_bucket",

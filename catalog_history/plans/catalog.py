@@ -22,7 +22,7 @@ from catalog_history.operators import history, sketches
 from catalog_history.operators import snapshot as snap
 from catalog_history.operators.keys import key_violations as find_key_violations
 from catalog_history.operators.keys import repeated_keys
-from catalog_history.plans import loads
+from catalog_history.plans import history_build, loads
 from catalog_history.schemas import (
     CATEGORY_FIELDS,
     DIMENSION_COLUMNS,
@@ -288,6 +288,32 @@ def repair_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*DIMENSION_COLUMNS)
 
 
+def _refresh_observations(t: Tables) -> DataFrame:
+    """What every refresh run with listings saw, with the corrections in force."""
+    refresh = loads.runs_of_flow(t.shop_runs, "scd2_refresh", t.listings)
+    return loads.stage_refresh(t.listings, refresh, t.product_allowlist, t.category_fixes).select("run_epoch", "product_id", *TRACKED)
+
+
+def dimension_history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension that the archived snapshots and all refresh runs make of an empty one."""
+    t = Tables(spark, tables_dir)
+    return history_build.rebuild_history(history_build.archived_observations(t.archived_snapshots).unionByName(_refresh_observations(t)))
+
+
+def stored_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored versions that are missing, extra or different, judged by the archived snapshots."""
+    t = Tables(spark, tables_dir)
+    expected = history_build.rebuild_history(history_build.archived_observations(t.archived_snapshots))
+    return dimops.compare_versions(expected, t.dim_product_history)
+
+
+def fact_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the stored facts whose key names another version once all refreshes are applied."""
+    t = Tables(spark, tables_dir)
+    refreshed = dimops.merge_history(t.dim_product_history, _refresh_observations(t))
+    return factops.version_drift(t.fact_sales_history, t.dim_product_history, refreshed)
+
+
 # --------------------------------------------------------------- merge pieces
 def changed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged products whose current version differs in a tracked attribute."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_history.operators.dimension import initial_dimension, merge_snapshot
+from catalog_history.operators.dimension import initial_dimension, merge_history, merge_snapshot
 from catalog_history.operators.snapshot import stamp_columns
-from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, TRACKED
+from catalog_history.schemas import DIMENSION, DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, TRACKED
 
 
 def snapshot_stage(snapshot: DataFrame, epoch_col: str = "ingestion_dt_unix") -> DataFrame:
@@ -41,6 +41,17 @@ def build_dimension(
     return dim
 
 
+def archived_observations(archive: DataFrame) -> DataFrame:
+    """Saved raw snapshots as one observation per run and product: the row that arrived last."""
+    last = archive.groupBy("run_epoch", "product_id").agg(F.max(F.struct("row_number", *TRACKED)).alias("_row"))
+    return last.select("run_epoch", "product_id", *[F.col(f"_row.{c}").alias(c) for c in TRACKED])
+
+
+def rebuild_history(observations: DataFrame) -> DataFrame:
+    """The dimension that the given runs make of an empty one."""
+    return merge_history(observations.sparkSession.createDataFrame([], DIMENSION), observations)
+
+
 def link_sales_to_versions(sales: DataFrame, dim: DataFrame, product_col: str) -> DataFrame:
     """Every sale with the valid_from and list price of its product's active version."""
     active = (
