@@ -28,8 +28,9 @@ def composite_key(product_id, epoch) -> Column:
 
 
 def epoch_of_key(snapshot_key) -> Column:
-    """The integer after the last ``_`` of a snapshot key."""
-    return F.substring_index(_col(snapshot_key), "_", -1).cast("long")
+    """The whole number after the last ``_`` of a snapshot key; null if there is none."""
+    key = _col(snapshot_key)
+    return F.when(F.contains(key, F.lit("_")), F.substring_index(key, "_", -1).try_cast("long"))
 
 
 def batch_id_from_name(file_name) -> Column:

@@ -36,12 +36,14 @@ from catalog_history.sources import raw_zone
 from catalog_history.sources.warehouse import Warehouse
 
 
-def _warehouse(spark: SparkSession, t: Tables, purpose: str, stored: bool = True) -> Warehouse:
-    """A warehouse in a fresh shared folder, with the stored tables attached read-only."""
-    root = new_work_dir(spark, purpose)
-    if not stored:
-        return Warehouse(spark, root)
-    return Warehouse(spark, root, base_dimension=t.dim_product_history, base_facts=t.fact_sales_history)
+def _warehouse(spark: SparkSession, purpose: str, dim: DataFrame | None = None, facts: DataFrame | None = None) -> Warehouse:
+    """A warehouse in a fresh shared folder, holding copies of the given stored tables."""
+    wh = Warehouse(spark, new_work_dir(spark, purpose))
+    if dim is not None:
+        wh.write_dimension(dim)
+    if facts is not None:
+        wh.write_facts(facts)
+    return wh
 
 
 def _latest_run(runs: DataFrame, flow: str, listings: DataFrame | None = None) -> int:
@@ -388,28 +390,28 @@ def scd2_merge_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First dimension (and facts) from the earliest daily run, in empty tables."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "initial_load", stored=False)
+    wh = _warehouse(spark, "initial_load")
     return loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
 
 
 def daily_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts plus every daily run's facts, all re-keyed."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "daily_fact_load")
+    wh = _warehouse(spark, "daily_fact_load", t.dim_product_history, t.fact_sales_history)
     return loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
 
 
 def scd2_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored dimension after staging and merging the latest refresh run."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "scd2_refresh")
+    wh = _warehouse(spark, "scd2_refresh", t.dim_product_history, t.fact_sales_history)
     return loads.scd2_refresh(wh, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes)
 
 
 def scd2_refresh_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after applying every refresh run in epoch order."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "scd2_refresh_all_runs")
+    wh = _warehouse(spark, "scd2_refresh_all_runs", t.dim_product_history, t.fact_sales_history)
     return loads.scd2_refresh_all_runs(
         wh, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes, f"{wh.root}/_scratch"
     )
@@ -418,30 +420,26 @@ def scd2_refresh_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact table after appending the latest daily run's facts by name."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "table_append")
-    wh.create_tables()
+    wh = _warehouse(spark, "table_append", facts=t.fact_sales_history)
     r = _latest_run(t.shop_runs, "daily", t.listings)
     one = t.shop_runs.where(F.col("run_epoch") == F.lit(r)).select("run_epoch")
     new = loads.run_facts(t.listings, one, t.product_allowlist).drop("run_epoch")
     # Column order is irrelevant: the append matches columns by name.
-    wh.append_facts(new.select(*reversed(new.columns)), r)
-    return wh.stored_facts()
+    wh.append_facts(new.select(*reversed(new.columns)))
+    return wh.facts()
 
 
 def load_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension, loaded from the latest daily run only when no table exists yet."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "load_if_absent")
-    if wh.dimension_exists():
-        return wh.dimension()
-    r = _latest_run(t.shop_runs, "daily", t.listings)
-    return loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist, run_epoch=r)
+    wh = _warehouse(spark, "load_if_absent", t.dim_product_history)
+    return loads.load_if_absent(wh, t.listings, t.shop_runs, t.product_allowlist)
 
 
 def staging_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging table after loading every refresh run in order, each replacing the last."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "staging_replace")
+    wh = _warehouse(spark, "staging_replace")
     refresh = loads.runs_of_flow(t.shop_runs, "scd2_refresh", t.listings)
     # Every run is staged in one job; each load then replaces staging with its own run.
     staged_path = f"{wh.root}/_staged"
@@ -515,12 +513,12 @@ def run_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from catalog_history.plans import stages
 
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, t, "run_by_stage")
-    wh.create_tables()
+    wh = _warehouse(spark, "run_by_stage", t.dim_product_history, t.fact_sales_history)
     r = _latest_run(t.shop_runs, "daily", t.listings)
     name = stages.extract(t.listings, t.product_allowlist, r, f"{wh.root}/raw")
-    path = stages.transform(spark, f"{wh.root}/raw", name, f"{wh.root}/curated")
-    return stages.load(wh, path)
+    for table in ("dim_product", "fact_sales"):  # both from the same raw file
+        loaded = stages.load(wh, stages.transform(spark, f"{wh.root}/raw", name, f"{wh.root}/curated", table), table)
+    return loaded
 
 
 # ------------------------------------------------------------------ streams
@@ -569,8 +567,6 @@ def late_page_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from catalog_history.plans import reconcile
 
     t = Tables(spark, tables_dir)
-    published = _warehouse(spark, t, "published")
-    corrected = _warehouse(spark, t, "corrected")
     return reconcile.late_page_corrections(
-        published, corrected, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes
+        t.dim_product_history, t.fact_sales_history, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes
     )

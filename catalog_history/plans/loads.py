@@ -21,7 +21,7 @@ from catalog_history.operators.snapshot import (
     latest_copy,
     staged_rows,
 )
-from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS
+from catalog_history.schemas import DIMENSION_LOAD_COLUMNS, FACT_COLUMNS
 from catalog_history.sources.warehouse import Warehouse
 
 BASE_LIST = "base"
@@ -66,6 +66,13 @@ def run_facts(
     return facts.withColumn("run_epoch", F.substring_index("snapshot_key", "_", -1).cast("long"))
 
 
+def load_dimension(wh: Warehouse, listings: DataFrame, run_epoch: int, allowlist: DataFrame) -> DataFrame:
+    """Store the first dimension: one open version per allow-listed product of one run, keys 1..n."""
+    one_run = listings.where(F.col("run_epoch") == F.lit(run_epoch))
+    staged = staged_rows(one_run, None, allowlist, BASE_LIST)
+    return wh.write_dimension(initial_dimension(staged.select(*DIMENSION_LOAD_COLUMNS)))
+
+
 def initial_load(
     wh: Warehouse,
     listings: DataFrame,
@@ -76,26 +83,35 @@ def initial_load(
 ) -> DataFrame:
     """First dimension and facts from one daily run into empty tables.
 
-    Creates the tables with their declared schemas, refuses to run when either
-    already holds rows, writes one open version per allow-listed
-    product (keys 1..n) and one fact per same product pointing at it.
-    Returns the dimension as written.
+    Creates the tables with their declared schemas and writes one open version
+    per allow-listed product and one fact per same product pointing at it. Rows
+    of any other run in either table are refused. Rows of the same run are what
+    a stopped load left behind, and are written again. Returns the dimension.
     """
-    wh.create_tables()
-    if not wh.dimension().isEmpty():
-        raise DimensionNotEmpty("the product dimension already holds rows; an initial load would duplicate them")
-    if not wh.stored_facts().isEmpty():
-        raise DimensionNotEmpty("the fact table already holds rows; an initial load would duplicate them")
     if run_epoch is None:
         run_epoch = runs_of_flow(runs, "daily", listings).agg(F.min("run_epoch")).first()[0]
-    one_run = runs.where(F.col("run_epoch") == F.lit(run_epoch)).select("run_epoch")
-    staged = staged_rows(listings, one_run, allowlist, BASE_LIST)
-    dim = wh.write_dimension(initial_dimension(staged.select(*DIMENSION_LOAD_COLUMNS)))
-    facts = run_facts(listings, one_run, allowlist, BASE_LIST, quantity_offset)
-    wh.append_facts(rekey_facts(facts.drop("run_epoch"), dim), run_epoch)
+    wh.create_tables()
+    one_run = listings.where(F.col("run_epoch") == F.lit(run_epoch))
+    new = run_facts(one_run, None, allowlist, BASE_LIST, quantity_offset).select(*FACT_COLUMNS).checkpoint()
+    dim, facts = wh.dimension(), wh.facts()
+    others = [dim.where(~F.col("valid_from").eqNullSafe(F.lit(run_epoch))), facts.join(new, "snapshot_key", "left_anti")]
+    if not all(rows.isEmpty() for rows in others):
+        raise DimensionNotEmpty("the tables already hold rows of other runs; an initial load would duplicate them")
+    if not new.isEmpty() and dim.count() == facts.count() == new.count():
+        raise DimensionNotEmpty("this run is loaded already")
+    dim = load_dimension(wh, listings, run_epoch, allowlist)
+    wh.write_facts(rekey_facts(new, dim))
     return dim
 
 
+def load_if_absent(wh: Warehouse, listings: DataFrame, runs: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """The dimension; loaded from the latest daily run if no such table exists, with or without facts."""
+    if not wh.table_exists("dim_product"):
+        latest = runs_of_flow(runs, "daily", listings).agg(F.max("run_epoch")).first()[0]
+        load_dimension(wh, listings, latest, allowlist)
+    return wh.dimension()
+
+
 def daily_fact_load(
     wh: Warehouse,
     listings: DataFrame,
@@ -103,20 +119,16 @@ def daily_fact_load(
     allowlist: DataFrame,
     quantity_offset: int = QUANTITY_OFFSET,
 ) -> DataFrame:
-    """Append the facts of every daily run with listings and re-key all facts.
+    """Add the facts of every daily run with listings and re-key all facts.
 
-    Runs are appended in one job, one committed batch folder per run. Keys
-    already stored are not added again, so a repeated load adds just the
-    products that landed late. The dimension is left as it is. Returns all facts re-keyed.
+    Keys already stored are not added again, so a repeated load adds just the
+    products that landed late, and finishes a load that stopped midway. The
+    dimension is left as it is. Returns all facts.
     """
     wh.create_tables()
     daily = runs_of_flow(runs, "daily", listings)
-    epochs = sorted(r[0] for r in daily.collect())
-    new = run_facts(listings, daily, allowlist, BASE_LIST, quantity_offset)
-    # Keys embed their run, so only facts stored for these runs can collide.
-    stored = wh.stored_facts(batches=epochs).select("snapshot_key")
-    new = new.join(stored, "snapshot_key", "left_anti")
-    wh.append_fact_batches(new)
+    wh.add_facts(run_facts(listings, daily, allowlist, BASE_LIST, quantity_offset))
+    wh.rekey_facts()
     return wh.facts()
 
 
@@ -127,12 +139,11 @@ def load_run_facts(
     run_epoch: int,
     quantity_offset: int = QUANTITY_OFFSET,
 ) -> DataFrame:
-    """Append one daily run's facts (idempotent per run) and return all facts re-keyed."""
+    """Add one daily run's facts, re-key all facts and return them."""
     wh.create_tables()
     one = listings.where(F.col("run_epoch") == F.lit(run_epoch))
-    new = run_facts(one, None, allowlist, BASE_LIST, quantity_offset).drop("run_epoch")
-    stored = wh.stored_facts(batches=[run_epoch]).select("snapshot_key")
-    wh.append_facts(new.join(stored, "snapshot_key", "left_anti"), run_epoch)
+    wh.add_facts(run_facts(one, None, allowlist, BASE_LIST, quantity_offset))
+    wh.rekey_facts()
     return wh.facts()
 
 
@@ -150,19 +161,18 @@ def stage_refresh(
 def refresh_run(
     wh: Warehouse, staged: DataFrame, null_safe: bool = False, write_staging: bool = True
 ) -> DataFrame:
-    """Merge one run's staged rows and write the new dimension once. Returns the dimension.
+    """Merge one run's staged rows into the stored dimension and re-key the facts. Returns the dimension.
 
     With ``write_staging`` the rows first replace the staging table and the
-    merge reads them from there.
+    merge reads them from there. Only parts of the tables with changed products
+    are written. A refresh that stopped midway is finished by running it again.
     """
     rows = staged.select(*DIMENSION_LOAD_COLUMNS)
     if write_staging:
-        staging = wh.replace_staging(
-            staged.select(F.lit(None).cast("long").alias("product_sk"), *DIMENSION_LOAD_COLUMNS)
-        )
-        rows = staging.select(*DIMENSION_LOAD_COLUMNS)
-    parts = merge_snapshot(wh.dimension(), rows, null_safe)
-    return wh.write_dimension(parts.dimension)
+        rows = wh.replace_staging(staged.withColumn("product_sk", F.lit(None).cast("long"))).select(*DIMENSION_LOAD_COLUMNS)
+    dim = wh.apply_merge(merge_snapshot(wh.dimension(), rows, null_safe))
+    wh.rekey_facts()
+    return dim
 
 
 def scd2_refresh(
@@ -177,10 +187,7 @@ def scd2_refresh(
     if run_epoch is None:
         run_epoch = runs_of_flow(runs, "scd2_refresh").agg(F.max("run_epoch")).first()[0]
     one = runs.where(F.col("run_epoch") == F.lit(run_epoch)).select("run_epoch")
-    staged = stage_refresh(listings, one, allowlist, fixes)
-    dim = refresh_run(wh, staged)
-    wh.rekey_stored_facts()
-    return dim
+    return refresh_run(wh, stage_refresh(listings, one, allowlist, fixes))
 
 
 def scd2_refresh_all_runs(
@@ -196,22 +203,15 @@ def scd2_refresh_all_runs(
 
     All runs are staged in one job and written partitioned by run; each merge
     then reads only its own run's folder (that written stage stands in for
-    the staging table). Stored facts are re-keyed once, to the last result,
-    which replaces whatever keys the runs before it would give. Returns the
-    final dimension.
+    the staging table). Facts are re-keyed after every run. Returns the final
+    dimension.
     """
     refresh = runs_of_flow(runs, "scd2_refresh", listings)
     staged_path = f"{scratch}/staged"
     stage_refresh(listings, refresh, allowlist, fixes).write.mode("errorifexists").partitionBy(
         "run_epoch"
     ).parquet(staged_path)
-    epochs = sorted(r[0] for r in refresh.collect())
-    dim = wh.dimension()
     staged_all = wh.spark.read.parquet(staged_path)
-    for epoch in epochs:
-        one = staged_all.where(F.col("run_epoch") == F.lit(epoch))
-        dim = refresh_run(wh, one, null_safe, write_staging=False)
-    if epochs:
-        wh.rekey_stored_facts()
-    return dim.select(*DIMENSION_COLUMNS)
-
+    for (epoch,) in sorted(refresh.collect()):
+        refresh_run(wh, staged_all.where(F.col("run_epoch") == F.lit(epoch)), null_safe, write_staging=False)
+    return wh.dimension()

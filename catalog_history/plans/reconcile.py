@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalog_history.operators.dimension import merge_history
+from catalog_history.operators.facts import rekey_facts
 from catalog_history.operators.history import epoch_list
 from catalog_history.plans import loads
-from catalog_history.schemas import DIMENSION_COLUMNS, FACT_COLUMNS
-from catalog_history.sources.warehouse import Warehouse
+from catalog_history.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, TRACKED
 
 CORRECTION_COLUMNS = ("table_name", "record_key", "run_epoch", "correction")
 
@@ -45,33 +46,42 @@ def _diff(before: DataFrame, after: DataFrame, key: Column, run: Column, table:
     ).where(F.col("correction").isNotNull())
 
 
+def published_tables(
+    stored_dim: DataFrame, stored_facts: DataFrame, listings: DataFrame, runs: DataFrame, allowlist: DataFrame, fixes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The dimension and the facts, with the start of their versions, that all runs of ``listings`` give."""
+    refresh = loads.stage_refresh(listings, loads.runs_of_flow(runs, "scd2_refresh"), allowlist, fixes)
+    dim = merge_history(stored_dim, refresh.select("run_epoch", "product_id", *TRACKED)).checkpoint()
+    new = loads.run_facts(listings, loads.runs_of_flow(runs, "daily"), allowlist).select(*FACT_COLUMNS)
+    facts = stored_facts.select(*FACT_COLUMNS).unionByName(new.join(stored_facts, "snapshot_key", "left_anti"))
+    versions = dim.select(F.col("product_sk").alias("_sk"), F.col("valid_from").alias("version_from"))
+    return dim, rekey_facts(facts, dim).join(versions, F.col("product_sk") == F.col("_sk"), "left")
+
+
 def late_page_corrections(
-    published: Warehouse,
-    corrected: Warehouse,
+    stored_dim: DataFrame,
+    stored_facts: DataFrame,
     listings: DataFrame,
     runs: DataFrame,
     allowlist: DataFrame,
     fixes: DataFrame,
 ) -> DataFrame:
-    """Publish from on-time rows and from all rows; return the corrections between them."""
-    timely = on_time_rows(listings, runs)
-    for wh, rows in ((published, timely), (corrected, listings)):
-        loads.daily_fact_load(wh, rows, runs, allowlist)
-        loads.scd2_refresh_all_runs(wh, rows, runs, allowlist, fixes, f"{wh.root}/_scratch")
+    """The corrections between what on-time rows and what all rows give.
+
+    Both results are frames of one plan each; nothing is published to be compared.
+    """
+    published_dim, published = published_tables(stored_dim, stored_facts, on_time_rows(listings, runs), runs, allowlist, fixes)
+    corrected_dim, corrected = published_tables(stored_dim, stored_facts, listings, runs, allowlist, fixes)
     # Surrogate keys are compared through the version they name, not their number.
     fact_cols = [c for c in FACT_COLUMNS if c not in ("snapshot_key", "product_sk")]
-    def with_version(wh: Warehouse) -> DataFrame:
-        versions = wh.dimension().select(F.col("product_sk").alias("_sk"), F.col("valid_from").alias("version_from"))
-        return wh.facts().join(versions, F.col("product_sk") == F.col("_sk"), "left")
-
     fact_cols.append("version_from")
     facts = _diff(
-        with_version(published), with_version(corrected), F.col("snapshot_key"),
+        published, corrected, F.col("snapshot_key"),
         F.substring_index("snapshot_key", "_", -1).cast("long"), "fact_sales", fact_cols,
     )
     dim_key = F.concat_ws("_", F.col("product_id").cast("string"), F.col("valid_from").cast("string"))
     dim_cols = [c for c in DIMENSION_COLUMNS if c not in ("product_sk",)]
     dims = _diff(
-        published.dimension(), corrected.dimension(), dim_key, F.col("valid_from"), "dim_product", dim_cols,
+        published_dim, corrected_dim, dim_key, F.col("valid_from"), "dim_product", dim_cols,
     )
     return facts.unionByName(dims).select(*CORRECTION_COLUMNS)

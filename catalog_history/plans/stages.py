@@ -3,8 +3,9 @@
 Stage 1 (extract) lands the run's allow-listed, flattened snapshot as raw
 CSV named ``<epoch>.csv`` and returns the name. Stage 2 (transform), possibly
 in another process, reads the file by name, recovers the batch epoch from
-the name, and writes the curated fact projection for that batch, returning
-its path. Stage 3 (load) appends the batch to the fact table and re-keys.
+the name, and writes the curated projection of one table for that batch,
+returning its path; one raw file serves both tables. Stage 3 (load) adds the
+batch to the fact table and re-keys, or loads the dimension if it is missing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_history.functions.scalar import batch_id_from_name
-from catalog_history.operators.snapshot import drop_repeats, fact_projection, keep_listed, latest_copy
+from catalog_history.operators.dimension import initial_dimension
+from catalog_history.operators.snapshot import dimension_projection, drop_repeats, fact_projection, keep_listed, latest_copy
 from catalog_history.schemas import FACT_COLUMNS
 from catalog_history.sources import raw_zone
 from catalog_history.sources.warehouse import Warehouse
@@ -29,27 +31,27 @@ def extract(listings: DataFrame, allowlist: DataFrame, run_epoch: int, raw_dir:
 
 
 def transform(
-    spark: SparkSession, raw_dir: str, name: str, curated_dir: str, quantity_offset: int = 4
+    spark: SparkSession, raw_dir: str, name: str, curated_dir: str, table: str = "fact_sales", quantity_offset: int = 4
 ) -> str:
-    """Curate the fact projection of a landed raw file; returns the curated batch path."""
-    batch = spark.range(1).select(batch_id_from_name(F.lit(name))).first()[0]
+    """Curate the fact or dimension projection of a landed raw file; returns the curated batch path.
+
+    A rerun replaces the same batch.
+    """
+    batch = int(spark.range(1).select(batch_id_from_name(F.lit(name))).first()[0])
     raw = raw_zone.read_snapshot_file(spark, raw_dir, name, raw_zone.RAW_SNAPSHOT)
-    raw = raw.withColumn("run_epoch", F.lit(int(batch)).cast("long"))
-    obs = latest_copy(
-        raw,
-        ["name", "price", "discount", "discount_rate", "rating_average", "review_count", "quantity_sold_value"],
-    )
-    facts = fact_projection(obs.withColumnRenamed("id", "product_id"), quantity_offset)
-    path = f"{curated_dir}/fact_sales/batch={batch}"
-    facts.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def load(wh: Warehouse, curated_path: str) -> DataFrame:
-    """Append a curated batch to the fact table; returns that batch's facts re-keyed."""
-    batch = int(curated_path.rstrip("/").rsplit("batch=", 1)[1])
+    rows = latest_copy(raw.withColumn("run_epoch", F.lit(batch).cast("long")), raw.columns)
+    rows = fact_projection(rows, quantity_offset) if table == "fact_sales" else dimension_projection(rows)
+    path = raw_zone.write_curated(rows.withColumn("run_epoch", F.lit(batch)), curated_dir, table)
+    return f"{path}/batch={batch}"
+
+
+def load(wh: Warehouse, curated_path: str, table: str = "fact_sales") -> DataFrame:
+    """Load a curated batch; returns that batch's facts with their keys, or the dimension."""
     rows = wh.spark.read.parquet(curated_path)
-    stored = wh.stored_facts(batches=[batch]).select("snapshot_key")
-    wh.append_facts(rows.join(stored, "snapshot_key", "left_anti"), batch)
-    keys = rows.select("snapshot_key")
-    return wh.facts().join(keys, "snapshot_key", "left_semi").select(*FACT_COLUMNS)
+    if table == "dim_product":
+        if not wh.table_exists(table):
+            wh.write_dimension(initial_dimension(rows))
+        return wh.dimension()
+    wh.add_facts(rows)
+    wh.rekey_facts()
+    return wh.facts([int(curated_path.rstrip("/").rsplit("batch=", 1)[1])]).join(rows.select("snapshot_key"), "snapshot_key", "left_semi").select(*FACT_COLUMNS)

@@ -1,244 +1,198 @@
-"""Warehouse storage on plain Parquet folders.
-
-Parquet has no UPDATE, MERGE or identity column, and overwriting a folder
-that the same job reads destroys it. So every write goes to a new folder and
-is committed by Spark's ``_SUCCESS`` marker:
-
-* the dimension is a series of versions ``dim_product/version=<n>``; readers
-  take the newest committed one, so a failed merge leaves the previous
-  version in force and nobody ever sees half a merge;
-* facts are appended, one folder per batch
-  ``fact_sales/generation=<n>/batch=<epoch>``, written as ``attempt=<id>`` sub-folders; an attempt without a marker is a
-  partial append, ignored by readers, and the next attempt writes afresh, so
-  an interrupted load is finished by simply running it again;
-* staging holds only the latest staged snapshot, as its own versions.
-
-Re-keying writes the facts with their products' active versions as a new
-generation, which readers see only when it is whole. :meth:`Warehouse.facts`
-also re-keys on read, so facts loaded since then are right as well.
-Stored tables that already exist elsewhere can be attached read-only as the
-base version (dimension) or base batch (facts).
+"""The stored warehouse: partitioned, bucketed Spark tables below one shared folder.
+
+* ``dim_product`` holds the product versions, partitioned by ``part``;
+* ``fact_sales`` holds the facts, partitioned by ``batch`` (the run epoch in
+  the key) and ``part``;
+* ``staging_dim_product`` holds the latest staged snapshot.
+
+``part`` is the bucket of the product id, and both tables are bucketed by it.
+A product's versions and facts therefore lie in buckets of the same number,
+and joining the tables moves no row of either. Writes use Spark's dynamic
+partition overwrite: a job computes the whole new content of the partitions
+it touches, and every other partition keeps its files. Whatever was replaced
+before a job stopped, running it again ends in the same tables.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalog_history.functions.scalar import epoch_of_key
+from catalog_history.operators.dimension import MergeParts, active_keys, close_versions
 from catalog_history.operators.facts import rekey_facts
 from catalog_history.operators.keys import require_unique_keys
-from catalog_history.schemas import DIMENSION, DIMENSION_COLUMNS, FACT, FACT_COLUMNS
+from catalog_history.schemas import DIMENSION, DIMENSION_COLUMNS, FACT, FACT_COLUMNS, ddl
+
+PARTITIONS = {"dim_product": ("part",), "fact_sales": ("batch", "part"), "staging_dim_product": ("part",)}
+SCHEMAS = {"dim_product": DIMENSION, "fact_sales": FACT, "staging_dim_product": DIMENSION}
 
 
 class Warehouse:
-    """Dimension, fact and staging tables below one root folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        base_dimension: DataFrame | None = None,
-        base_facts: DataFrame | None = None,
-    ):
+    """Dimension, fact and staging tables below ``root``.
+
+    ``buckets`` is fixed when the tables are made. Choose it so that one run's
+    facts of a bucket fill a file: a few for small tables, thousands for 100 TB.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base_dimension = base_dimension
-        self.base_facts = base_facts
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    # -- file system helpers -------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
+        self.buckets = buckets
+        self._id = f"{zlib.crc32(self.root.encode()):08x}"
+        for table in SCHEMAS:
+            if self._folder(table)[1]:
+                self._declare(table)
 
-    def _committed(self, path: str) -> bool:
-        return self._exists(f"{path}/_SUCCESS")
+    # -- tables ----------------------------------------------------------------
+    def _folder(self, table: str):
+        """The table's folder as a Hadoop path, and whether it exists."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return path, fs.exists(path)
+
+    def _name(self, table: str) -> str:
+        return f"{table}_{self._id}"
+
+    def _declare(self, table: str) -> None:
+        """Make the table known to this session, with its declared columns and all its partitions."""
+        keys = PARTITIONS[table]
+        columns = ddl(SCHEMAS[table]) + "".join(f", {k} {'BIGINT' if k == 'batch' else 'INT'}" for k in keys)
+        path, exists = self._folder(table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet PARTITIONED BY ({', '.join(keys)}) "
+            f"CLUSTERED BY (product_id) INTO {self.buckets} BUCKETS LOCATION '{self.root}/{table}'"
+        )
+        if exists:
+            self.spark.sql(f"MSCK REPAIR TABLE {self._name(table)}")
+            rows = self.spark.table(self._name(table))
+            if not rows.limit(100).where(F.col("part") != self._part()).isEmpty():
+                raise ValueError(f"the tables below {self.root} were made with another number of buckets")
+        else:
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
 
-    def _children(self, path: str, prefix: str) -> list[str]:
-        if not self._exists(path):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))]
-        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    def table_exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(table))
 
-    # -- tables ----------------------------------------------------------------
-    @property
-    def dim_root(self) -> str:
-        return f"{self.root}/dim_product"
+    def create_tables(self) -> None:
+        """Create the dimension and fact tables, empty, where they are missing."""
+        for table in ("dim_product", "fact_sales"):
+            if not self.table_exists(table):
+                self._declare(table)
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash("product_id"), F.lit(self.buckets))
+
+    def _read(self, table: str) -> DataFrame:
+        if not self.table_exists(table):
+            return self.spark.createDataFrame([], T.StructType([*SCHEMAS[table], *(T.StructField(k, T.LongType()) for k in PARTITIONS[table])]))
+        return self.spark.table(self._name(table))
+
+    @contextmanager
+    def _overwriting(self, mode: str):
+        """``dynamic`` overwrites replace only the partitions of the new rows, ``static`` ones the whole table."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(key, before)
+
+    def _replace(self, table: str, rows: DataFrame, mode: str = "dynamic") -> None:
+        """Make ``rows`` the whole content of the partitions they belong to, or of the table."""
+        if not self.table_exists(table):
+            self._declare(table)
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
+        if table == "fact_sales":
+            rows = rows.withColumn("batch", batch_of_facts())
+        keys = PARTITIONS[table]
+        # Adaptive execution merges small partitions and splits large ones, whatever the size of the load.
+        dealt = rows.withColumn("part", self._part()).select(*columns, *keys).hint("rebalance", *keys)
+        with self._overwriting(mode):
+            dealt.write.insertInto(self._name(table), overwrite=True)
+
+    # -- dimension ---------------------------------------------------------------
+    def dimension(self) -> DataFrame:
+        return self._read("dim_product").select(*DIMENSION_COLUMNS)
 
-    @property
-    def fact_root(self) -> str:
-        """The newest generation of the fact table."""
-        return f"{self.root}/fact_sales/generation={self._generation()}"
+    def write_dimension(self, dim: DataFrame) -> DataFrame:
+        """Store a whole dimension, whose products include all stored ones."""
+        self._replace("dim_product", dim)
+        return self.dimension()
+
+    def apply_merge(self, merge: MergeParts) -> DataFrame:
+        """Store the result of a merge; only parts with changed or new products are written."""
+        touched = merge.changed.select("product_id").union(merge.new.select("product_id")).select(self._part()).distinct()
+        parts = [r[0] for r in touched.collect()]  # at most one per bucket
+        if parts:
+            before = self._read("dim_product").where(F.col("part").isin(parts)).select(*DIMENSION_COLUMNS)
+            self._replace("dim_product", close_versions(before, merge.superseded).unionByName(merge.inserted.select(*DIMENSION_COLUMNS)))
+        return self.dimension()
 
-    def _generation(self) -> int:
-        return max([int(g) for g in self._children(f"{self.root}/fact_sales", "generation=")] + [0])
+    def replace_staging(self, staged: DataFrame) -> DataFrame:
+        """Make ``staged`` the whole content of the staging table; returns it read back."""
+        self._replace("staging_dim_product", staged, "static")
+        return self.staging()
 
-    @property
-    def staging_root(self) -> str:
-        return f"{self.root}/staging_dim_product"
+    def staging(self) -> DataFrame:
+        return self._read("staging_dim_product").select(*DIMENSION_COLUMNS)
 
-    def create_tables(self) -> None:
-        """Create empty dimension and fact tables with the declared schemas when missing."""
-        if not self.dimension_exists():
-            self._write(self.spark.createDataFrame([], DIMENSION), f"{self.dim_root}/version=0")
-        if not self._exists(self.fact_root):
-            self._write(self.spark.createDataFrame([], FACT), f"{self.fact_root}/batch=0/attempt=created")
-
-    def dimension_exists(self) -> bool:
-        return self.base_dimension is not None or bool(self._committed_versions(self.dim_root))
-
-    def _committed_versions(self, root: str) -> list[int]:
-        return sorted(
-            int(v) for v in self._children(root, "version=") if self._committed(f"{root}/version={v}")
-        )
+    # -- facts -------------------------------------------------------------------
+    def facts(self, batches: list[int] | None = None) -> DataFrame:
+        """Stored facts, of the given runs only if there are any given."""
+        rows = self._read("fact_sales")
+        if batches is not None:
+            rows = rows.where(F.col("batch").isin(batches))
+        return rows.select(*FACT_COLUMNS)
 
-    def _next_version(self, root: str) -> int:
-        return max([int(v) for v in self._children(root, "version=")] + [0]) + 1
+    def write_facts(self, facts: DataFrame) -> None:
+        """Make ``facts`` the whole content of their runs' partitions."""
+        self._replace("fact_sales", facts)
 
-    def dimension(self) -> DataFrame:
-        """The newest committed dimension version (the attached base when none was written)."""
-        versions = self._committed_versions(self.dim_root)
-        if versions:
-            return self.spark.read.schema(DIMENSION).parquet(f"{self.dim_root}/version={versions[-1]}")
-        if self.base_dimension is not None:
-            return self.base_dimension.select(*DIMENSION_COLUMNS)
-        return self.spark.createDataFrame([], DIMENSION)
+    def add_facts(self, rows: DataFrame) -> None:
+        """Add facts whose keys are not stored yet; facts already stored stay as they are.
 
-    def write_dimension(self, dim: DataFrame) -> DataFrame:
-        """Write a whole new dimension once, as the next version, and return it read back."""
-        path = f"{self.dim_root}/version={self._next_version(self.dim_root)}"
-        self._write(dim.select(*DIMENSION_COLUMNS), path)
-        return self.spark.read.schema(DIMENSION).parquet(path)
-
-    def _batch_attempts(self, batch: str) -> list[str]:
-        """The committed appends of a fact batch; later ones hold rows that landed late."""
-        root = f"{self.fact_root}/batch={batch}"
-        done = [a for a in self._children(root, "attempt=") if self._committed(f"{root}/attempt={a}")]
-        return [f"{root}/attempt={a}" for a in done]
-
-    def _publish(self, source: str, target: str) -> None:
-        """Move a written folder into the table, or fail."""
-        if not self._fs.rename(self._Path(source), self._Path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
-    def fact_batches(self) -> list[str]:
-        """Batches with a committed append."""
-        return [b for b in self._children(self.fact_root, "batch=") if self._batch_attempts(b)]
-
-    def stored_facts(self, batches: list[int] | None = None) -> DataFrame:
-        """Committed fact rows with the keys they were loaded with.
-
-        With ``batches``, only those batches' folders are read and the
-        attached base table is filtered to keys of those epochs, so checking
-        a load against what is stored never scans unrelated history.
-        """
-        names = self._children(self.fact_root, "batch=")
-        if batches is not None:
-            wanted = {str(b) for b in batches}
-            names = [b for b in names if b in wanted]
-        parts = [p for b in names for p in self._batch_attempts(b)]
-        out = self.spark.read.schema(FACT).parquet(*parts) if parts else self.spark.createDataFrame([], FACT)
-        if self.base_facts is not None and self._generation() == 0:  # later generations hold the base rows
-            base = self.base_facts.select(*FACT_COLUMNS)
-            if batches is not None:
-                base = base.where(epoch_of_key("snapshot_key").isin([int(b) for b in batches]))
-            out = base.unionByName(out)
-        return out
-
-    def facts(self) -> DataFrame:
-        """All committed facts, each pointing at its product's active version."""
-        return rekey_facts(self.stored_facts(), self.dimension()).select(*FACT_COLUMNS)
-
-    def rekey_stored_facts(self) -> None:
-        """Store every fact with its product's active version, as a new generation of the table."""
-        target = f"{self.root}/fact_sales/generation={self._generation() + 1}"
-        attempt = uuid.uuid4().hex
-        pending = f"{self.root}/_incoming/{attempt}"
-        facts = self.facts().withColumn("batch", F.coalesce(epoch_of_key("snapshot_key"), F.lit(0)))
-        self._write_by_batch(facts.withColumn("attempt", F.lit(attempt)), pending, "batch", "attempt")
-        batches = self._children(pending, "batch=")
-        for b in batches:
-            self._fs.create(self._Path(f"{pending}/batch={b}/attempt={attempt}/_SUCCESS")).close()
-        if batches:
-            self._fs.mkdirs(self._Path(f"{self.root}/fact_sales"))
-            self._publish(pending, target)
-
-    def append_facts(self, rows: DataFrame, batch: int, check_keys: bool = True) -> None:
-        """Append one batch of facts, matched by column name.
-
-        The rows are computed once: written to a pending folder that readers never
-        look at, checked there, and only then moved into the table as a
-        committed attempt. With ``check_keys``, a null, repeated or already
-        stored key raises and nothing becomes visible.
-        """
-        attempt = uuid.uuid4().hex
-        pending = f"{self.root}/_pending/{attempt}"
-        rows.select(*[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS]).write.mode(
-            "errorifexists"
-        ).parquet(pending)
-        if check_keys:
-            written = self.spark.read.schema(FACT).parquet(pending)
-            # Keys embed their run epoch: only stored facts of those epochs can collide.
-            epochs = [
-                r[0] for r in written.select(epoch_of_key("snapshot_key")).distinct().collect() if r[0] is not None
-            ]
-            try:
-                require_unique_keys(written, self.stored_facts(batches=epochs), "snapshot_key")
-            except Exception:
-                # The pending folder was made by this call and never published.
-                self._fs.delete(self._Path(pending), True)
-                raise
-        dst = f"{self.fact_root}/batch={batch}"
-        self._fs.mkdirs(self._Path(dst))
-        self._publish(pending, f"{dst}/attempt={attempt}")
-
-    def append_fact_batches(self, rows: DataFrame, batch_col: str = "run_epoch") -> None:
-        """Append facts of many batches in one job, one committed folder per batch.
-
-        ``rows`` must hold no key that is stored already. They are written once,
-        partitioned by batch, then each batch folder is moved into the table
-        and marked committed.
+        The runs that get new facts are written anew with the old and the new ones, so
+        a load that stopped midway is finished by running it again.
         """
-        todo = rows.select(
-            F.col(batch_col).alias("batch"),
-            *[F.col(c).cast(FACT[c].dataType).alias(c) for c in FACT_COLUMNS],
-        )
-        attempt = uuid.uuid4().hex
-        bulk = f"{self.root}/_incoming/{attempt}"
-        self._write_by_batch(todo, bulk, "batch")
-        for b in self._children(bulk, "batch="):
-            dst = f"{self.fact_root}/batch={b}"
-            self._fs.mkdirs(self._Path(dst))
-            self._publish(f"{bulk}/batch={b}", f"{dst}/attempt={attempt}")
-            self._fs.create(self._Path(f"{dst}/attempt={attempt}/_SUCCESS")).close()
-
-    def _write_by_batch(self, facts: DataFrame, path: str, *folders: str) -> None:
-        """Write facts into one folder per batch.
-
-        Range partitioning on (batch, key) gives each task a contiguous slice: a small batch
-        lands in one or two files, a large one is split evenly over many tasks.
+        rows = rows.select(*FACT_COLUMNS)
+        runs = [r[0] for r in rows.select(batch_of_facts()).distinct().collect()]  # one per crawl run
+        old = self.facts(runs)
+        self.write_facts(old.unionByName(rows.join(old.select("snapshot_key"), "snapshot_key", "left_anti")))
+
+    def append_facts(self, rows: DataFrame) -> None:
+        """Add facts that must be new, matched by column name.
+
+        A null, repeated or stored key raises before anything is written. The rows are
+        computed once and kept in the checkpoint folder meanwhile.
         """
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        facts.repartitionByRange(parts, "batch", "snapshot_key").write.mode("errorifexists").partitionBy(
-            *folders
-        ).parquet(path)
+        rows = rows.select(*FACT_COLUMNS).checkpoint()
+        runs = [r[0] for r in rows.select(batch_of_facts()).distinct().collect()]
+        require_unique_keys(rows, self.facts(runs), "snapshot_key")
+        self.write_facts(self.facts(runs).unionByName(rows))
 
-    def replace_staging(self, staged: DataFrame) -> DataFrame:
-        """Make ``staged`` the whole content of the staging table; returns it read back."""
-        path = f"{self.staging_root}/version={self._next_version(self.staging_root)}"
-        self._write(staged.select(*DIMENSION_COLUMNS), path)
-        return self.spark.read.schema(DIMENSION).parquet(path)
+    def rekey_facts(self) -> None:
+        """Point every stored fact at its product's active version.
 
-    def staging(self) -> DataFrame:
-        versions = self._committed_versions(self.staging_root)
-        if not versions:
-            return self.spark.createDataFrame([], DIMENSION)
-        return self.spark.read.schema(DIMENSION).parquet(f"{self.staging_root}/version={versions[-1]}")
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        """Write to a folder that does not exist yet; nothing is ever overwritten."""
-        df.write.mode("errorifexists").parquet(path)
+        Partitions whose facts all have the right key already are not written.
+        """
+        keys, facts = active_keys(self.dimension()), self._read("fact_sales")
+        wrong = facts.join(keys, "product_id").where(~F.col("active_sk").eqNullSafe(F.col("product_sk")))
+        stale: dict[int, list[int]] = {}
+        for r in wrong.select("batch", "part").distinct().collect():  # at most one per partition
+            stale.setdefault(r.part, []).append(r.batch)
+        if stale:
+            touched = F.lit(False)
+            for part, batches in stale.items():
+                touched = touched | ((F.col("part") == part) & F.col("batch").isin(batches))
+            self.write_facts(rekey_facts(facts.where(touched).select(*FACT_COLUMNS), self.dimension()))
+
+
+def batch_of_facts() -> Column:
+    """The run epoch in a fact's key; 0 for keys without one."""
+    return F.coalesce(epoch_of_key("snapshot_key"), F.lit(0)).alias("batch")

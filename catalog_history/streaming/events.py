@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_history.functions.scalar import SECONDS_PER_DAY
-from catalog_history.streaming.ingest import BatchLog, run_until_caught_up, table_stream
+from catalog_history.streaming.ingest import Landing, run_until_caught_up, table_stream
 
 HISTORY = T.StructType(
     [
@@ -31,7 +31,7 @@ HISTORY = T.StructType(
 
 
 def daily_last_events(events: DataFrame) -> DataFrame:
-    """``(user_id, day_start, event_type)``: each user's last event per UTC day.
+    """Each user's last event per UTC day, with its ``day_start``.
 
     A wall-clock ``ts`` (TIMESTAMP_NTZ) is read as UTC; an instant is cut at
     UTC midnights; neither depends on the session time zone. An event without
@@ -49,7 +49,7 @@ def daily_last_events(events: DataFrame) -> DataFrame:
         .withColumn("day_start", day)
         .groupBy("user_id", "day_start")
         .agg(F.max(F.struct("ts", "event_id", "event_type")).alias("_last"))
-        .select("user_id", "day_start", F.col("_last.event_type").alias("event_type"))
+        .select("user_id", "day_start", "_last.*")
     )
 
 
@@ -84,16 +84,12 @@ def user_event_history(events: DataFrame) -> DataFrame:
 def stream_user_event_history(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """The history kept from events read as a stream, surviving restarts.
 
-    Each micro-batch lands once in a batch log (a replayed batch finds its
-    folder committed); the history is the type-2 history of all landed
-    events, which is what applying each day once yields.
+    Of each micro-batch, only the last event of every user and day is kept, in a
+    partition that a replay replaces. The history is that of all events kept,
+    which is what applying each day once yields.
     """
     stream = table_stream(spark, tables_dir, "events")
-    log = BatchLog(spark, f"{root}/events")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not log.committed(f"batch_id={batch_id}"):
-            log.write(batch, f"batch_id={batch_id}")
-
-    run_until_caught_up(stream, handle, f"{root}/checkpoint")
-    return user_event_history(log.read(stream.schema))
+    names = ("user_id", "event_id", "ts", "event_type")
+    kept = Landing(spark, f"{root}/last_events", T.StructType([stream.schema[c] for c in names]))
+    run_until_caught_up(stream, lambda batch, batch_id: kept.put(daily_last_events(batch), batch_id=batch_id), f"{root}/checkpoint")
+    return user_event_history(kept.rows())

@@ -1,91 +1,49 @@
 """Incremental ingestion with Structured Streaming.
 
-Landed rows are read as a file stream and handled in ``foreachBatch``. Every
-micro-batch is first written to a batch log, one committed folder per batch
-id; a batch replayed after a failure finds its folder committed and is not
-landed twice. Results are then recomputed for exactly the runs the batch
-touched, from all rows landed for those runs, so a page that lands days late
-corrects what was published for its run instead of adding to it. Progress is
-kept in the stream's checkpoint; stopping and restarting at any point gives
-the same final tables.
+Landed rows are read as a file stream and handled in ``foreachBatch``. Each
+micro-batch is written to partitions of its own with dynamic partition
+overwrite, so a batch that is replayed after a failure replaces what it wrote
+before. Results are then recomputed for exactly the runs the batch touched,
+from all rows landed for those runs, so a page that lands days late corrects
+what was published for its run instead of adding to it. Progress is kept in
+the stream's checkpoint; stopping and restarting at any point gives the same
+final tables.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalog_history.operators.dimension import merge_history
 from catalog_history.operators.facts import rekey_facts
-from catalog_history.operators.dimension import merge_snapshot
 from catalog_history.plans import loads
-from catalog_history.schemas import DIMENSION, DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, FACT, FACT_COLUMNS
+from catalog_history.schemas import FACT, FACT_COLUMNS, TRACKED
 from catalog_history.sources import pages as pageops
+from catalog_history.sources.warehouse import Warehouse
 
 
-class BatchLog:
-    """Per-batch folders ``<root>/<key>/attempt=<id>``, committed by ``_SUCCESS``.
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
-    A key (``batch_id=<n>`` or ``run=<epoch>``) is written by attempts; an
-    attempt counts once it is committed, so a write cut short is ignored and
-    the next attempt writes afresh. Attempts may be partitioned further
-    (for example by run), and reads prune on those partition values.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._Path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _list(self, path: str, prefix: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return sorted(
-            s.getPath().getName()[len(prefix):]
-            for s in self._fs.listStatus(p)
-            if s.getPath().getName().startswith(prefix)
-        )
-
-    def _done(self, key: str) -> list[str]:
-        base = f"{self.root}/{key}"
-        return [
-            a for a in self._list(base, "attempt=")
-            if self._fs.exists(self._Path(f"{base}/attempt={a}/_SUCCESS"))
-        ]
-
-    def committed(self, key: str) -> str | None:
-        done = self._done(key)
-        return f"{self.root}/{key}/attempt={done[0]}" if done else None
-
-    def latest(self, key: str) -> str | None:
-        done = self._done(key)
-        return f"{self.root}/{key}/attempt={done[-1]}" if done else None
-
-    def write(self, df: DataFrame, key: str, tag: str = "", partition_by: str | None = None) -> str:
-        # Attempt names start with a letter so they are never read as numbers.
-        path = f"{self.root}/{key}/attempt=a{tag}{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return path
-
-    def keys(self, prefix: str) -> list[str]:
-        return self._list(self.root, prefix)
-
-    def read(self, schema: T.StructType, prefix: str = "batch_id=") -> DataFrame:
-        """All committed attempts (one per key) as one frame with ``schema``'s columns."""
-        chosen = [a for a in (self._done(f"{prefix}{k}") for k in self.keys(prefix)) if a]
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        first = [a[0] for a in chosen]
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
-        df = df.where(F.col("attempt").isin(first))
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+class Landing:
+    """Rows kept from a stream, partitioned by ``by`` columns and, if replays can repeat them, by micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, *by: str):
+        self.spark, self.path, self.schema, self.by = spark, path, schema, by
+
+    def put(self, rows: DataFrame, **values: int) -> None:
+        """Write rows; what their partitions held before is replaced."""
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).withColumns({k: F.lit(v) for k, v in values.items()})
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.by, *values).parquet(self.path)
+
+    def rows(self) -> DataFrame:
+        if not folder_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
 def table_stream(
@@ -124,55 +82,6 @@ def _touched_runs(batch: DataFrame) -> list[int]:
     return sorted(r[0] for r in batch.select("run_epoch").distinct().collect())
 
 
-class FactStream:
-    """Daily facts kept current from a stream of listing rows.
-
-    Facts live in ``<root>/facts`` partitioned by run; each touched run's
-    partition is rebuilt from all rows landed for it (dynamic partition
-    overwrite), so a later-landing copy replaces a fact instead of adding one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, runs: DataFrame, allowlist: DataFrame, listing_schema):
-        self.spark = spark
-        self.root = root
-        self.landed = BatchLog(spark, f"{root}/landed")
-        self.runs = runs
-        self.allowlist = allowlist
-        self.listing_schema = listing_schema
-
-    def land(self, batch: DataFrame, batch_id: int) -> bool:
-        """Land a micro-batch once, partitioned by run so later reads prune to the runs they need."""
-        if self.landed.committed(f"batch_id={batch_id}"):
-            return False
-        self.landed.write(batch, f"batch_id={batch_id}", partition_by="run_epoch")
-        return True
-
-    def all_landed(self) -> DataFrame:
-        return self.landed.read(self.listing_schema)
-
-    def landed_runs(self, runs: list[int]) -> DataFrame:
-        """All rows landed so far for the given runs (other runs' folders are not read)."""
-        return self.all_landed().where(F.col("run_epoch").isin(runs))
-
-    def refresh_facts(self, touched: list[int]) -> None:
-        daily = loads.runs_of_flow(self.runs, "daily").where(F.col("run_epoch").isin(touched))
-        facts = loads.run_facts(self.landed_runs(touched), daily, self.allowlist)
-        (
-            facts.select("run_epoch", *FACT_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_epoch")
-            .parquet(f"{self.root}/facts")
-        )
-
-    def facts(self) -> DataFrame:
-        path = f"{self.root}/facts"
-        fs = self.landed._fs
-        if not fs.exists(self.landed._Path(path)):
-            return self.spark.createDataFrame([], FACT)
-        return self.spark.read.parquet(path).select(*FACT_COLUMNS)
-
-
 def streaming_fact_append(
     spark: SparkSession,
     tables_dir: str,
@@ -183,63 +92,17 @@ def streaming_fact_append(
 ) -> DataFrame:
     """Daily facts from listings read as a stream, once per product and run, re-keyed to ``dim``."""
     stream = table_stream(spark, tables_dir, "listings")
-    fs = FactStream(spark, root, runs, allowlist, stream.schema)
+    landed = Landing(spark, f"{root}/landed", stream.schema, "run_epoch")
+    facts = Landing(spark, f"{root}/facts", T.StructType([T.StructField("run_epoch", T.LongType()), *FACT]), "run_epoch")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fs.land(batch, batch_id)
+        landed.put(batch, batch_id=batch_id)
         touched = _touched_runs(batch)
-        if touched:
-            fs.refresh_facts(touched)
+        daily = loads.runs_of_flow(runs, "daily").where(F.col("run_epoch").isin(touched))
+        facts.put(loads.run_facts(landed.rows().where(F.col("run_epoch").isin(touched)), daily, allowlist))
 
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
-    return rekey_facts(fs.facts(), dim).select(*FACT_COLUMNS)
-
-
-class DimensionStream:
-    """The type-2 dimension kept current from refresh runs that arrive as a stream.
-
-    The dimension after each refresh run is kept as ``<root>/dims/run=<epoch>``.
-    When rows of a run arrive, the chain is rebuilt from that run onward,
-    starting from the dimension as it stood before it (or the stored one).
-    """
-
-    def __init__(self, spark, root, base_dim, runs, allowlist, fixes):
-        self.spark = spark
-        self.log = BatchLog(spark, f"{root}/dims")
-        self.base_dim = base_dim
-        self.runs = runs
-        self.allowlist = allowlist
-        self.fixes = fixes
-
-    def applied(self) -> list[int]:
-        return sorted(int(k) for k in self.log.keys("run=") if self.log.latest(f"run={k}"))
-
-    def dimension_after(self, epoch: int | None) -> DataFrame:
-        if epoch is None:
-            return self.base_dim.select(*DIMENSION_COLUMNS)
-        return self.spark.read.schema(DIMENSION).parquet(self.log.latest(f"run={epoch}"))
-
-    def rebuild(self, landed: DataFrame, touched: list[int], batch_id: int) -> None:
-        refresh = sorted(
-            r[0] for r in loads.runs_of_flow(self.runs, "scd2_refresh", landed).collect()
-        )
-        touched_refresh = [r for r in refresh if r in set(touched)]
-        if not touched_refresh:
-            return
-        start = touched_refresh[0]
-        before = [r for r in self.applied() if r < start]
-        dim = self.dimension_after(before[-1] if before else None)
-        for epoch in [r for r in refresh if r >= start]:
-            one = self.runs.where(F.col("run_epoch") == F.lit(epoch)).select("run_epoch")
-            rows = landed.where(F.col("run_epoch") == F.lit(epoch))
-            staged = loads.stage_refresh(rows, one, self.allowlist, self.fixes)
-            merged = merge_snapshot(dim, staged.select(*DIMENSION_LOAD_COLUMNS)).dimension
-            path = self.log.write(merged.select(*DIMENSION_COLUMNS), f"run={epoch}", f"{batch_id:012d}x")
-            dim = self.spark.read.schema(DIMENSION).parquet(path)
-
-    def dimension(self) -> DataFrame:
-        applied = self.applied()
-        return self.dimension_after(applied[-1] if applied else None)
+    return rekey_facts(facts.rows().select(*FACT_COLUMNS), dim)
 
 
 def incremental_ingest(
@@ -255,74 +118,57 @@ def incremental_ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """Keep dimension and facts current from listings read as a stream.
 
-    Daily runs append facts; refresh runs merge into the dimension in epoch
-    order; facts are re-keyed to the dimension on read. Returns
-    ``(dimension, facts)``.
+    Daily runs add facts. The observations of refresh runs are kept, reduced to
+    one row per product and run, and merged into ``stored_dim`` in epoch order,
+    so a run that lands late takes its place among the others. Stored facts are
+    re-keyed after every micro-batch. Returns ``(dimension, facts)``.
     """
     stream = table_stream(spark, tables_dir, "listings", max_files_per_trigger)
-    facts = FactStream(spark, root, runs, allowlist, stream.schema)
-    dims = DimensionStream(spark, root, stored_dim, runs, allowlist, fixes)
+    landed = Landing(spark, f"{root}/landed", stream.schema, "run_epoch")
+    observed = Landing(
+        spark, f"{root}/observed",
+        T.StructType([stream.schema["run_epoch"], T.StructField("product_id", T.LongType()), *[stored_dim.schema[c] for c in TRACKED]]), "run_epoch")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    if not folder_exists(spark, f"{root}/checkpoint"):
+        # Nothing has been read yet, so a first start that stopped here begins again.
+        wh.write_dimension(stored_dim)
+        wh.write_facts(stored_facts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        facts.land(batch, batch_id)
+        landed.put(batch, batch_id=batch_id)
         touched = _touched_runs(batch)
-        if not touched:
-            return
-        facts.refresh_facts(touched)
-        dims.rebuild(facts.all_landed(), touched, batch_id)
+        rows = landed.rows().where(F.col("run_epoch").isin(touched))
+        of_flow = lambda flow: loads.runs_of_flow(runs, flow).where(F.col("run_epoch").isin(touched))
+        kept = stored_facts.where(F.substring_index("snapshot_key", "_", -1).isin([str(r) for r in touched])).select(*FACT_COLUMNS)
+        new = loads.run_facts(rows, of_flow("daily"), allowlist).select(*FACT_COLUMNS)
+        wh.write_facts(kept.unionByName(new.join(kept.select("snapshot_key"), "snapshot_key", "left_anti")))
+        if not of_flow("scd2_refresh").isEmpty():
+            observed.put(loads.stage_refresh(rows, of_flow("scd2_refresh"), allowlist, fixes))
+            wh.write_dimension(merge_history(stored_dim, observed.rows()))
+        wh.rekey_facts()
 
     run_until_caught_up(stream, handle, f"{root}/checkpoint")
-    dim = dims.dimension()
-    all_facts = stored_facts.select(*FACT_COLUMNS).unionByName(
-        facts.facts().join(stored_facts.select("snapshot_key"), "snapshot_key", "left_anti")
-    )
-    return dim, rekey_facts(all_facts, dim).select(*FACT_COLUMNS)
-
-
-PAGE_LOG = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + list(pageops.FLAT_PAGE_ROW.fields)
-    + [T.StructField("reason", T.StringType()), T.StructField("body", T.StringType())]
-)
+    return wh.dimension(), wh.facts()
 
 
 def streaming_page_validation(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Validate and flatten landed pages as they arrive; each page key is handled once.
 
-    Returns ``(rows, quarantine)``.
+    The stream's state store remembers the page keys, so a page that lands again,
+    also after a restart, is dropped before it is parsed. With very many pages, set
+    Spark's RocksDB state store. Returns ``(rows, quarantine)``.
     """
     stream = table_stream(spark, tables_dir, "listing_pages")
-    log = BatchLog(spark, f"{root}/pages")
+    rows = Landing(spark, f"{root}/rows", pageops.FLAT_PAGE_ROW)
+    columns = ("page_key", "run_epoch", "page_cursor", "reason", "body")
+    fields = {f.name: f for f in stream.schema} | {"reason": T.StructField("reason", T.StringType())}
+    quarantine = Landing(spark, f"{root}/quarantine", T.StructType([fields[c] for c in columns]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(f"batch_id={batch_id}"):
-            return
-        # A page belongs to one run, so only the log of the batch's runs can hold it.
-        touched = _touched_runs(batch)
-        seen = log.read(PAGE_LOG).where(F.col("run_epoch").isin(touched)).select("page_key").distinct()
-        fresh = batch.join(seen, "page_key", "left_anti")
-        checked = pageops.check_pages(pageops.distinct_pages(fresh))
-        rows = pageops.flatten_elements(pageops.explode_elements(checked))
-        handled = checked.select("page_key", "run_epoch", "page_cursor", "reason", "body", "is_valid")
-        out = rows.select(F.lit("row").alias("kind"), *rows.columns).unionByName(
-            handled.select(
-                F.when(F.col("is_valid"), F.lit("handled")).otherwise(F.lit("quarantine")).alias("kind"),
-                "page_key",
-                "run_epoch",
-                "page_cursor",
-                F.when(~F.col("is_valid"), F.col("reason")).alias("reason"),
-                F.when(~F.col("is_valid"), F.col("body")).alias("body"),
-            ),
-            allowMissingColumns=True,
-        )
-        log.write(
-            out.select(*[F.col(f.name).cast(f.dataType) for f in PAGE_LOG.fields]),
-            f"batch_id={batch_id}",
-            partition_by="run_epoch",
-        )
+        checked = pageops.check_pages(batch).persist()
+        rows.put(pageops.flatten_elements(pageops.explode_elements(checked)), batch_id=batch_id)
+        quarantine.put(checked.where(~F.col("is_valid")), batch_id=batch_id)
+        checked.unpersist()
 
-    run_until_caught_up(stream, handle, f"{root}/checkpoint")
-    everything = log.read(PAGE_LOG)
-    rows = everything.where(F.col("kind") == "row").select(*[f.name for f in pageops.FLAT_PAGE_ROW.fields])
-    quarantine = everything.where(F.col("kind") == "quarantine").select("page_key", "run_epoch", "page_cursor", "reason", "body")
-    return rows, quarantine
+    run_until_caught_up(stream.dropDuplicates(["page_key"]), handle, f"{root}/checkpoint")
+    return rows.rows(), quarantine.rows()

@@ -1,23 +1,34 @@
-"""Warehouse jobs: refusal rules, key checks, idempotent appends and restarts."""
+"""Warehouse jobs: refusal rules, key checks, restarts, and which files a job writes."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from catalog_history.operators.facts import rekey_facts, surrogate_lookup
 from catalog_history.operators.keys import KeyViolation
-from catalog_history.operators.facts import rekey_facts
-from catalog_history.plans import catalog, loads
-from catalog_history.schemas import FACT, FACT_COLUMNS
+from catalog_history.plans import catalog, loads, reconcile
+from catalog_history.schemas import DIMENSION, FACT, FACT_COLUMNS
 from catalog_history.session import Tables
 from catalog_history.sources.warehouse import Warehouse
 
 
 def _wh(spark, t=None):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
-    if t is None:
-        return Warehouse(spark, root)
-    return Warehouse(spark, root, base_dimension=t.dim_product_history, base_facts=t.fact_sales_history)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    if t is not None:
+        wh.write_dimension(t.dim_product_history)
+        wh.write_facts(t.fact_sales_history)
+    return wh
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def _files(wh, table):
+    """Every data file of a table with the time of its last change."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(wh.root, table).rglob("*.parquet")}
 
 
 def test_second_initial_load_is_refused(spark, sf0001):
@@ -34,54 +45,118 @@ def test_second_initial_load_is_refused(spark, sf0001):
     assert wh.dimension().count() == n
 
 
+def test_initial_load_finishes_what_a_stopped_one_left(spark, sf0001):
+    t = Tables(spark, sf0001)
+    whole = _wh(spark)
+    expected = _rows(loads.initial_load(whole, t.listings, t.shop_runs, t.product_allowlist)), _rows(whole.facts())
+    run = int(whole.facts().first().snapshot_key.rsplit("_", 1)[1])
+    for facts_left in (None, "product_id % 2 = 0"):
+        wh = _wh(spark)
+        loads.load_dimension(wh, t.listings, run, t.product_allowlist)
+        if facts_left:
+            wh.write_facts(whole.facts().where(facts_left))
+        loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+        assert (_rows(wh.dimension()), _rows(wh.facts())) == expected
+
+
+def test_initial_load_refuses_facts_of_other_runs_and_writes_nothing(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wh = _wh(spark)
+    loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+    with pytest.raises(loads.DimensionNotEmpty):
+        loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+    assert wh.dimension().isEmpty()
+
+
+def test_a_missing_dimension_is_loaded_with_and_without_facts(spark, sf0001):
+    t = Tables(spark, sf0001)
+    results = []
+    for with_facts in (False, True):
+        wh = _wh(spark)
+        if with_facts:
+            wh.write_facts(t.fact_sales_history)
+        results.append(_rows(loads.load_if_absent(wh, t.listings, t.shop_runs, t.product_allowlist)))
+        assert wh.facts().count() == (t.fact_sales_history.count() if with_facts else 0)
+    assert results[0] == results[1] != []
+    empty = _wh(spark)
+    empty.create_tables()
+    assert loads.load_if_absent(empty, t.listings, t.shop_runs, t.product_allowlist).isEmpty()
+
+
 def test_daily_load_without_tables_creates_them(spark, sf0001):
     t = Tables(spark, sf0001)
     wh = _wh(spark)
     facts = loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
     assert facts.columns == list(FACT_COLUMNS)
-    assert wh.dimension_exists() and wh.dimension().count() == 0
+    assert wh.table_exists("dim_product") and wh.dimension().count() == 0
     assert facts.where(F.col("product_sk").isNotNull()).count() == 0
 
 
-def test_daily_load_twice_adds_nothing(spark, sf0001):
+def test_repeated_loads_add_what_is_missing_and_nothing_else(spark, sf0001):
+    t = Tables(spark, sf0001)
+    whole, parts = _wh(spark, t), _wh(spark, t)
+    expected = _rows(loads.daily_fact_load(whole, t.listings, t.shop_runs, t.product_allowlist))
+    early = loads.daily_fact_load(parts, t.listings.where(F.col("id") % 7 != 3), t.shop_runs, t.product_allowlist).count()
+    assert early < len(expected)
+    for _ in range(2):
+        assert _rows(loads.daily_fact_load(parts, t.listings, t.shop_runs, t.product_allowlist)) == expected
+    assert expected == _rows(rekey_facts(parts.facts(), t.dim_product_history))
+
+
+def test_append_with_a_bad_key_writes_nothing(spark, sf0001):
     t = Tables(spark, sf0001)
     wh = _wh(spark, t)
-    first = sorted(tuple(r) for r in loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist).collect())
-    second = sorted(tuple(r) for r in loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist).collect())
-    assert first == second
-    keys = [r[0] for r in first]
-    assert len(keys) == len(set(keys))
+    before = _files(wh, "fact_sales")
+    new = t.fact_sales_history.limit(1).withColumn("snapshot_key", F.lit("1_77"))
+    for rows in (t.fact_sales_history.limit(3), new.union(new), new.withColumn("snapshot_key", F.lit(None).cast("string"))):
+        with pytest.raises(KeyViolation):
+            wh.append_facts(rows)
+    assert _files(wh, "fact_sales") == before
+    wh.append_facts(new)
+    assert wh.facts().count() == t.fact_sales_history.count() + 1
 
 
-def test_append_with_repeated_key_writes_nothing(spark, sf0001):
+def test_a_merge_writes_only_parts_with_changed_products(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh", buckets=8)
+    wh.write_dimension(t.dim_product_history)
+    wh.write_facts(t.fact_sales_history)
+    wh.rekey_facts()
+    stored = wh.facts().where("product_sk is not null").first().product_id
+    current = wh.dimension().where((F.col("product_id") == stored) & F.col("is_active")).orderBy(F.desc("valid_from")).limit(1)
+    new = current.withColumns({"name": F.lit("another name"), "valid_from": F.lit(2_000_000_000).cast("long")})
+    before = {table: _files(wh, table) for table in ("dim_product", "fact_sales")}
+    dim = loads.refresh_run(wh, new, write_staging=False)
+    assert _rows(wh.facts()) == _rows(rekey_facts(t.fact_sales_history, dim))
+    for table, files in before.items():
+        after = _files(wh, table)
+        kept = {f for f in files if after.get(f) == files[f]}
+        parts = {Path(f).parent.name for f in files.keys() - kept}
+        assert len(parts) == 1 and {f for f in files if Path(f).parent.name not in parts} <= kept
+
+
+def test_stored_tables_join_without_moving_rows(spark, sf0001):
     t = Tables(spark, sf0001)
     wh = _wh(spark, t)
-    wh.create_tables()
-    stored = t.fact_sales_history.limit(3)
-    before = wh.stored_facts().count()
-    with pytest.raises(KeyViolation):
-        wh.append_facts(stored, 123)
-    assert wh.stored_facts().count() == before
+    found = surrogate_lookup(wh.facts(), wh.dimension().hint("merge"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert _rows(found) == _rows(surrogate_lookup(t.fact_sales_history, t.dim_product_history))
 
 
-def test_rerun_after_interrupted_append_counts_once(spark, sf0001):
+def test_tables_are_found_again_and_keep_their_schema(spark, sf0001):
     t = Tables(spark, sf0001)
     wh = _wh(spark, t)
-    wh.create_tables()
-    r = t.shop_runs.where(F.col("flow") == "daily").agg(F.max("run_epoch")).first()[0]
-    new = loads.run_facts(t.listings, t.shop_runs.where(F.col("run_epoch") == r), t.product_allowlist).drop("run_epoch")
-    # An interrupted attempt: rows on disk but no commit marker.
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        new.limit(2).write.parquet(f"{wh.fact_root}/batch={r}/attempt=0-interrupted")
-    finally:
-        hconf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    assert wh.stored_facts().count() == t.fact_sales_history.count()
-    out = loads.load_run_facts(wh, t.listings, t.product_allowlist, r)
-    again = loads.load_run_facts(wh, t.listings, t.product_allowlist, r)
-    assert out.count() == again.count() == t.fact_sales_history.count() + new.count()
-    assert out.select("snapshot_key").distinct().count() == out.count()
+    for table in ("dim_product", "fact_sales"):
+        spark.sql(f"DROP TABLE {wh._name(table)}")  # as in a new session
+    again = Warehouse(spark, wh.root)
+    assert again.facts().count() == t.fact_sales_history.count() and again.dimension().count() == t.dim_product_history.count()
+    for frame, schema in ((again.facts(), FACT), (again.dimension(), DIMENSION)):
+        assert [(f.name, f.dataType) for f in frame.schema] == [(f.name, f.dataType) for f in schema]
+    for table in ("dim_product", "fact_sales"):
+        spark.sql(f"DROP TABLE {wh._name(table)}")
+    with pytest.raises(ValueError):
+        Warehouse(spark, wh.root, buckets=7)
 
 
 def test_run_by_stage_matches_single_step_load(spark, sf0001):
@@ -119,57 +194,19 @@ def test_refresh_all_runs_laws(spark, sf0001):
 
 
 def test_late_page_corrections(spark, sf0001):
-    from catalog_history.plans import reconcile
-
     t = Tables(spark, sf0001)
-    corrections = catalog.late_page_reconciliation(spark, sf0001)
-    kinds = {(r.table_name, r.correction) for r in corrections.collect()}
-    assert kinds <= {(tb, c) for tb in ("fact_sales", "dim_product") for c in ("added", "removed", "changed")}
+    corrected = lambda listings: reconcile.late_page_corrections(
+        t.dim_product_history, t.fact_sales_history, listings, t.shop_runs, t.product_allowlist, t.category_fixes)
     # With every page on time there is nothing to correct.
     timely = reconcile.on_time_rows(t.listings, t.shop_runs)
-    none = reconcile.late_page_corrections(
-        _wh(spark, t), _wh(spark, t), timely, t.shop_runs, t.product_allowlist, t.category_fixes
-    )
-    assert none.count() == 0
-
-
-def test_repeated_load_adds_products_that_landed_late(spark, sf0001):
-    t = Tables(spark, sf0001)
-    early = t.listings.where(F.col("id") % 7 != 3)
-    twice, once = _wh(spark), _wh(spark)
-    n_early = loads.daily_fact_load(twice, early, t.shop_runs, t.product_allowlist).count()
-    late = loads.daily_fact_load(twice, t.listings, t.shop_runs, t.product_allowlist)
-    whole = loads.daily_fact_load(once, t.listings, t.shop_runs, t.product_allowlist)
-    assert {r.snapshot_key for r in late.collect()} == {r.snapshot_key for r in whole.collect()}
-    assert n_early < late.count() == whole.count()
-
-
-def test_initial_load_refuses_stored_facts_and_writes_nothing(spark, sf0001):
-    t = Tables(spark, sf0001)
-    wh = _wh(spark)
-    loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
-    with pytest.raises(loads.DimensionNotEmpty):
-        loads.initial_load(wh, t.listings, t.shop_runs, t.product_allowlist)
-    assert wh.dimension().isEmpty()
-
-
-def test_refresh_stores_facts_with_their_new_keys(spark, sf0001):
-    t = Tables(spark, sf0001)
-    wh = _wh(spark, t)
-    dim = loads.scd2_refresh(wh, t.listings, t.shop_runs, t.product_allowlist, t.category_fixes)
-    on_disk = sorted(spark.read.parquet(wh.fact_root).select("snapshot_key", "product_sk").collect(), key=str)
-    wanted = rekey_facts(t.fact_sales_history, dim).select("snapshot_key", "product_sk")
-    assert on_disk == sorted(wanted.collect(), key=str)
-    assert on_disk != sorted(t.fact_sales_history.select("snapshot_key", "product_sk").collect(), key=str)
-    # A load after the re-keying still finds the keys that are stored.
-    with pytest.raises(KeyViolation):
-        wh.append_facts(t.fact_sales_history.limit(3), 123)
-    assert wh.stored_facts().count() == len(on_disk)
-
-
-def test_new_fact_table_has_its_schema_on_disk(spark):
-    wh = _wh(spark)
-    wh.create_tables()
-    stored = spark.read.parquet(wh.fact_root)
-    assert stored.isEmpty()
-    assert [(f.name, f.dataType) for f in stored.select(*FACT_COLUMNS).schema] == [(f.name, f.dataType) for f in FACT]
+    assert corrected(timely).count() == 0
+    # One product of a daily run arrives only after the next run has started.
+    listed = t.product_allowlist.where("list_name = 'base'").select(F.col("product_id").alias("id"))
+    daily = loads.runs_of_flow(t.shop_runs, "daily").agg(F.min("run_epoch")).first()[0]
+    run = timely.join(listed, "id", "left_semi").where(F.col("run_epoch") >= daily).join(
+        loads.runs_of_flow(t.shop_runs, "daily"), "run_epoch", "left_semi").agg(F.min("run_epoch")).first()[0]
+    product = timely.where(F.col("run_epoch") == run).join(listed, "id", "left_semi").first().id
+    late = (F.col("run_epoch") == run) & (F.col("id") == product)
+    moved = timely.withColumn("landed_at", F.when(late, F.to_timestamp(F.lit("2030-01-01"))).otherwise(F.col("landed_at")))
+    found = corrected(moved).collect()
+    assert [(r.table_name, r.record_key, r.run_epoch, r.correction) for r in found] == [("fact_sales", f"{product}_{run}", run, "added")]
