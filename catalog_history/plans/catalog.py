@@ -22,7 +22,7 @@ from catalog_history.operators import history, sketches
 from catalog_history.operators import snapshot as snap
 from catalog_history.operators.keys import key_violations as find_key_violations
 from catalog_history.operators.keys import repeated_keys
-from catalog_history.plans import history_build, loads
+from catalog_history.plans import history_build, loads, pages_load
 from catalog_history.schemas import (
     CATEGORY_FIELDS,
     DIMENSION_COLUMNS,
@@ -508,6 +508,13 @@ def land_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def pages_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts of a star schema loaded from landed pages alone, run by run."""
+    t = Tables(spark, tables_dir)
+    wh = _warehouse(spark, "pages_to_warehouse")
+    return pages_load.load_pages(wh, t.listing_pages, t.shop_runs, f"{wh.root}/landing")
+
+
 def run_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest daily run loaded as three stages handing over stored names and paths."""
     from catalog_history.plans import stages
