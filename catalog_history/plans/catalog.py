@@ -18,7 +18,7 @@ from catalog_history.functions.nested import flatten_amplitude as lift_amplitude
 from catalog_history.functions.scalar import composite_key
 from catalog_history.operators import dimension as dimops
 from catalog_history.operators import facts as factops
-from catalog_history.operators import history, sketches
+from catalog_history.operators import history, market, sketches
 from catalog_history.operators import snapshot as snap
 from catalog_history.operators.keys import key_violations as find_key_violations
 from catalog_history.operators.keys import repeated_keys
@@ -107,6 +107,27 @@ def units_sold_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.units_sold_per_run(Tables(spark, tables_dir).listings)
 
 
+def promotion_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a product was sold at a discount."""
+    return market.promotion_periods(Tables(spark, tables_dir).listings)
+
+
+def best_sellers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products of each top-level category that sold the most units."""
+    return market.best_sellers(Tables(spark, tables_dir).listings, k=10)
+
+
+def offer_seller_share_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's share of all offers in each run."""
+    return market.offer_seller_share(Tables(spark, tables_dir).listings)
+
+
+def category_revenue_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and revenue per day and top-level category."""
+    t = Tables(spark, tables_dir)
+    return market.category_revenue_per_day(t.fact_sales_history, t.dim_product_history)
+
+
 def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl run: pages, rows, repeats, products, conflicts and late pages."""
     t = Tables(spark, tables_dir)
@@ -417,6 +438,24 @@ def scd2_refresh_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def withdraw_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after all refresh runs but the third-latest, which is taken back out."""
+    t = Tables(spark, tables_dir)
+    wh = _warehouse(spark, "withdraw_refresh_run", facts=t.fact_sales_history)
+    observations = _refresh_observations(t).checkpoint()
+    wh.write_dimension(dimops.merge_history(t.dim_product_history, observations))
+    runs = sorted(r[0] for r in loads.runs_of_flow(t.shop_runs, "scd2_refresh", t.listings).collect())
+    return loads.withdraw_refresh(wh, t.dim_product_history, observations, runs[-3])
+
+
+def backfill_fact_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All facts after the archived runs were loaded again from their saved snapshots."""
+    t = Tables(spark, tables_dir)
+    wh = _warehouse(spark, "backfill_fact_runs", t.dim_product_history, t.fact_sales_history)
+    loads.daily_fact_load(wh, t.listings, t.shop_runs, t.product_allowlist)
+    return loads.reload_archived_runs(wh, t.archived_snapshots)
+
+
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact table after appending the latest daily run's facts by name."""
     t = Tables(spark, tables_dir)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_history.operators.dimension import initial_dimension, merge_snapshot
+from catalog_history.operators.dimension import initial_dimension, merge_history, merge_snapshot
 from catalog_history.operators.facts import rekey_facts
+from catalog_history.operators.keys import assign_dense_keys, max_key
 from catalog_history.operators.snapshot import (
     FACT_SOURCE_COLUMNS,
     fact_projection,
@@ -21,7 +22,7 @@ from catalog_history.operators.snapshot import (
     latest_copy,
     staged_rows,
 )
-from catalog_history.schemas import DIMENSION_LOAD_COLUMNS, FACT_COLUMNS
+from catalog_history.schemas import DIMENSION_COLUMNS, DIMENSION_LOAD_COLUMNS, FACT_COLUMNS
 from catalog_history.sources.warehouse import Warehouse
 
 BASE_LIST = "base"
@@ -215,3 +216,37 @@ def scd2_refresh_all_runs(
     for (epoch,) in sorted(refresh.collect()):
         refresh_run(wh, staged_all.where(F.col("run_epoch") == F.lit(epoch)), null_safe, write_staging=False)
     return wh.dimension()
+
+
+def withdraw_refresh(
+    wh: Warehouse, base: DataFrame, observations: DataFrame, run_epoch: int
+) -> DataFrame:
+    """Take one refresh run back out of the stored dimension and re-key the facts.
+
+    ``base`` is the dimension before any refresh and ``observations`` what every
+    refresh run saw. The dimension becomes what the other runs make of ``base``.
+    A version that is stored already keeps its key; others get keys above all stored
+    ones, so no key changes its meaning. Returns the corrected dimension.
+    """
+    stored = wh.dimension().select("product_id", "valid_from", F.col("product_sk").alias("stored_sk"))
+    without = merge_history(base, observations.where(F.col("run_epoch") != run_epoch)).join(stored, ["product_id", "valid_from"], "left")
+    added = without.where("stored_sk is null").drop("product_sk").withColumn("version", F.struct("product_id", "valid_from"))
+    keyed = assign_dense_keys(added, "version", max_key(wh.dimension()))
+    kept = without.where("stored_sk is not null").withColumn("product_sk", F.col("stored_sk"))
+    dim = wh.correct_dimension(kept.select(*DIMENSION_COLUMNS).unionByName(keyed.select(*DIMENSION_COLUMNS)))
+    wh.rekey_facts()
+    return dim
+
+
+def reload_archived_runs(wh: Warehouse, archive: DataFrame) -> DataFrame:
+    """Replace the facts of all archived runs by those of their saved snapshots; returns all facts.
+
+    Facts of other runs stay, but for their keys, which are set anew. Stopped at any
+    point, the reload is finished by running it again.
+    """
+    columns = [c for c in FACT_SOURCE_COLUMNS if c != "quantity_sold"] + ["quantity_sold_value"]
+    last = archive.groupBy("run_epoch", "product_id").agg(F.max(F.struct("row_number", *columns)).alias("_row"))
+    facts = fact_projection(last.select("run_epoch", "product_id", "_row.*"), quantity_offset=0)
+    wh.replace_runs(facts, [r[0] for r in archive.select("run_epoch").distinct().collect()])
+    wh.rekey_facts()
+    return wh.facts()

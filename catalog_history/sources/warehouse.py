@@ -116,6 +116,23 @@ class Warehouse:
         with self._overwriting(mode):
             dealt.write.insertInto(self._name(table), overwrite=True)
 
+    def _replace_all(self, table: str, rows: DataFrame, scope: Column) -> None:
+        """Make ``rows`` the whole content of all partitions in ``scope``, also of those that get no row.
+
+        ``rows`` is read twice, so it should be stored. New partitions take the place of
+        old ones at the end of one job; only then are those without rows emptied.
+        """
+        keys = PARTITIONS[table]
+        before = self._read(table).where(scope).select(*keys).distinct().collect()  # at most one per partition
+        self._replace(table, rows)
+        batch = [batch_of_facts()] if table == "fact_sales" else []
+        filled = {tuple(r) for r in rows.select(*batch, self._part()).distinct().collect()}
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in SCHEMAS[table])
+        for old in before:
+            if tuple(old) not in filled:
+                where = ", ".join(f"{k} = {v}" for k, v in zip(keys, old))
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self._name(table)} PARTITION ({where}) SELECT {nothing} FROM range(0)")
+
     # -- dimension ---------------------------------------------------------------
     def dimension(self) -> DataFrame:
         return self._read("dim_product").select(*DIMENSION_COLUMNS)
@@ -125,6 +142,11 @@ class Warehouse:
         self._replace("dim_product", dim)
         return self.dimension()
 
+    def correct_dimension(self, dim: DataFrame) -> DataFrame:
+        """Store a whole dimension in which stored products may be missing."""
+        self._replace_all("dim_product", dim.checkpoint(), F.lit(True))
+        return self.dimension()
+
     def apply_merge(self, merge: MergeParts) -> DataFrame:
         """Store the result of a merge; only parts with changed or new products are written."""
         touched = merge.changed.select("product_id").union(merge.new.select("product_id")).select(self._part()).distinct()
@@ -154,6 +176,10 @@ class Warehouse:
         """Make ``facts`` the whole content of their runs' partitions."""
         self._replace("fact_sales", facts)
 
+    def replace_runs(self, facts: DataFrame, runs: list[int]) -> None:
+        """Make ``facts`` all that is stored of the given runs."""
+        self._replace_all("fact_sales", facts.select(*FACT_COLUMNS).checkpoint(), F.col("batch").isin(runs))
+
     def add_facts(self, rows: DataFrame) -> None:
         """Add facts whose keys are not stored yet; facts already stored stay as they are.
 
