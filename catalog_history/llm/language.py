@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalog_history.llm.text import slices
+from catalog_history.llm.storage import stored
+from catalog_history.llm.text import kept, let_go, slices
 
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -38,28 +39,37 @@ class LanguageModel:
     piece seen, emptied when the pieces exceed ``cached_chars``.
     """
 
-    def __init__(self, counts: list[tuple[str, str, bool, int]], cached_chars: int = 3_000_000):
-        self.languages = sorted({language for language, *_ in counts})
+    def __init__(self, counts: pa.Table, cached_chars: int = 1_500_000):
+        self.counts = counts  # lang, term, is_word, n
+        self.languages = sorted(set(counts["lang"].to_pylist()))
+        self.key = uuid.uuid4().hex
+        self.cached_chars = cached_chars
+        self.ready = False
+
+    def _prepare(self) -> None:
+        """Build the tables from the counts, in the process that predicts: the counts are far smaller."""
         column = {language: i for i, language in enumerate(self.languages)}
         self.words: dict[str, int] = {}  # rows of the table of log frequencies
         self.grams: dict[str, int] = {}
-        self.log = np.zeros((sum(1 for _ in {(t, w) for _, t, w, _ in counts}), len(column)), np.float32)
-        sizes = np.zeros(len(self.log), int)
-        for language, term, is_word, n in counts:
-            table = self.words if is_word else self.grams
-            row = table.setdefault(term, len(self.words) + len(self.grams))
-            self.log[row, column[language]] = n
-            sizes[row] = 0 if is_word else len(term)
+        log = np.zeros((self.counts.num_rows, len(column)), np.float32)
+        sizes = np.zeros(len(log), int)
+        for batch in self.counts.to_batches(max_chunksize=10_000):
+            for language, term, is_word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                table = self.words if is_word else self.grams
+                row = table.setdefault(term, len(self.words) + len(self.grams))
+                log[row, column[language]] = n
+                sizes[row] = 0 if is_word else len(term)
+        terms = len(self.words) + len(self.grams)
+        log, sizes = log[:terms].copy(), sizes[:terms]
         for size in np.unique(sizes):
             # Terms of one length compete with each other; 0.5 stands for a term never seen.
             rows = sizes == size
-            self.log[rows] = np.log((self.log[rows] + 0.5) / (self.log[rows].sum(0) + 0.5 * rows.sum()))
-        self.log = np.concatenate([self.log, np.zeros((1, len(column)), np.float32)])
-        self.key = uuid.uuid4().hex
-        self.cached_chars = cached_chars
+            log[rows] = np.log((log[rows] + 0.5) / (log[rows].sum(0) + 0.5 * rows.sum()))
+        self.log = np.concatenate([log, np.zeros((1, len(column)), np.float32)])
         self.chars = 0
         self.places: dict[str, int] = {}
         self.scores = np.zeros((1024, len(column) + 1), np.float32)  # the last column counts words
+        self.ready = True
 
     def _rows(self, word: str) -> list[int]:
         """Where a word's log frequencies are: its own, or those of its longest known n-grams."""
@@ -99,6 +109,8 @@ class LanguageModel:
         """The likeliest language and its share of belief; UNKNOWN without any letter."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
+        if not self.ready:
+            self._prepare()
         if self.chars > self.cached_chars:
             self.places.clear()
             self.chars = 0
@@ -114,34 +126,25 @@ class LanguageModel:
         return self.languages[best], float(belief[best] / belief.sum())
 
 
-#: The model last used in a worker process, with the words it has scored.
-_last: list[LanguageModel] = []
-
-
-def _known(model: LanguageModel) -> LanguageModel:
-    """The same model as an earlier task of this process left it, if there was one."""
-    if not _last or _last[0].key != model.key:
-        _last[:] = [model]
-    return _last[0]
-
-
-def fit(docs: DataFrame, per_language: int = 4000, terms: int = 200_000) -> LanguageModel:
+def fit(docs: DataFrame, per_language: int = 4000, terms: int = 30_000) -> LanguageModel:
     """Fit a model on at most about ``per_language`` documents of each language.
 
     ``docs`` needs doc_id, text and lang; rows without text or lang are left out. The
     sample is drawn by a hash of doc_id. The model keeps the ``terms`` most frequent
-    words and n-grams, so its size is bounded.
+    words and n-grams of each language, so its size is bounded and a language with few
+    documents keeps its own.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel([])
+        return LanguageModel(pa.schema([("lang", pa.string()), ("term", pa.string()), ("is_word", pa.bool_()), ("n", pa.int64())]).empty_table())
     fraction: Column = F.lit(0.0)
     for language, n in sizes.items():
         fraction = F.when(F.col("lang") == language, F.lit(per_language / n)).otherwise(fraction)
     sample = labelled.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < fraction * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         words: dict[str, Counter] = {}
         for batch in slices(batches):
             for text, language in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
@@ -157,10 +160,15 @@ def fit(docs: DataFrame, per_language: int = 4000, terms: int = 200_000) -> Lang
                      pa.array([is_word] * len(table)), pa.array(list(table.values()), pa.int64())],
                     names=["lang", "term", "is_word", "n"])
 
-    counts = (sample.mapInArrow(count, "lang string, term string, is_word boolean, n long")
-              .groupBy("lang", "term", "is_word").agg(F.sum("n").alias("n")).where("n > 1 or not is_word")
-              .orderBy(F.desc("n"), "lang", "term", "is_word").limit(terms))
-    return LanguageModel([tuple(r) for r in counts.toPandas().itertuples(index=False)])
+    counts = stored(sample.mapInArrow(count, "lang string, term string, is_word boolean, n long")
+                    .groupBy("lang", "term", "is_word").agg(F.sum("n").alias("n")).where("n > 1 or not is_word"), "language-terms")
+    # How often a term has to occur comes from how many terms occur how often, so no sorting of all terms is needed.
+    often = counts.groupBy("lang", "n").agg(F.count("*").alias("terms"))
+    so_far = F.sum("terms").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    least = often.withColumn("so_far", so_far).groupBy("lang").agg(
+        F.coalesce(F.min(F.when(F.col("so_far") <= terms, F.col("n"))), F.max("n")).alias("least"))
+    frequent = counts.join(least, "lang").where("n >= least").select("term", "is_word").distinct()
+    return LanguageModel(counts.join(frequent, ["term", "is_word"], "left_semi").select("lang", "term", "is_word", "n").toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -172,7 +180,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = _known(model)
+        here = kept(model.key, lambda: model)  # with the words that earlier tasks have scored
         for batch in slices(batches):
             found = [here.predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

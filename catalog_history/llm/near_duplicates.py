@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from catalog_history.llm.components import connected_components
 from catalog_history.llm.storage import stored
-from catalog_history.llm.text import WordCache, mix, slices, utf8, word_hash
+from catalog_history.llm.text import WordCache, let_go, mix, slices, utf8, word_hash
 
 CHUNKS, CHUNK = 10, 5
 MINIMA = CHUNKS * CHUNK
@@ -36,8 +36,8 @@ PLANES = 4
 #: 64-bit words of a set's parity bitmap.
 PARITY = 8
 #: Most minima (by their kept bits) in which a pair may differ and still be confirmed:
-#: 4.6 standard deviations above what a similarity of 0.8 gives.
-DISTANCE = 22
+#: at a similarity of 0.8, fewer than one pair in a hundred million differs in more.
+DISTANCE = 28
 #: Odd multipliers: each orders the hashed shingles in another way.
 FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,6 +89,7 @@ def bitmaps(shingles: np.ndarray, minima: np.ndarray) -> np.ndarray:
 def sketch(docs: DataFrame, size: int) -> DataFrame:
     """Shingle sets, their signatures and index keys. Sets are kept as 32-bit hashes."""
     def run(batches):
+        let_go()
         words = WordCache(word_hash)
         for batch in slices(batches):
             rows = []
@@ -150,15 +151,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
               .where("n > 1").groupBy("n", "pivot", "who").agg(F.min("key").alias("key")))
     groups = stored(indexed.join(groups.select("key", "pivot"), "key"), "groups")
 
-    links = None
+    components = None
     pairs = groups.where("class_id <> pivot").select(F.col("pivot").alias("a"), F.col("class_id").alias("b"))
     rows = groups.where("class_id <> pivot").select("key", "class_id")
     last = False
     while True:
         pairs = stored(pairs.distinct(), "pairs")
         found = _confirmed(pairs, known, similarity)
-        links = found if links is None else links.union(found)
-        components = stored(connected_components(links), "components")
+        # What was linked before counts as one link per class, to its component.
+        components = stored(connected_components(found if components is None else found.union(components)), "components")
         if last:
             break
         # Only groups with classes in several components can still hold a link that matters.

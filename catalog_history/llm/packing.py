@@ -109,17 +109,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: int, group_tokens: int = 4 << 20) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_tokens: int = 4 << 20,
+         by: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add sequence_id and offset to pieces of 1 to ``capacity`` tokens.
 
     ``pieces`` needs a column length; all other columns are carried along. Groups are dealt
-    by row_id, doc_id and piece, as far as there are such columns. The pieces
-    of a sequence fill it from offset 0 without gaps. Sequence numbers are unique but
-    not consecutive. An empty table stays empty.
+    by the columns ``by``, which tell pieces apart. The pieces of a sequence fill it from
+    offset 0 without gaps. Sequence numbers are unique but not consecutive. An empty table
+    stays empty.
     """
     pieces = stored(pieces, "pieces")
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    groups = max(1, round(total / group_tokens))
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    groups = max(1, round(tokens / group_tokens))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
         # The same order of rows whatever the order in which the shuffle delivers them.
@@ -129,8 +130,7 @@ def pack(pieces: DataFrame, capacity: int, group_tokens: int = 4 << 20) -> DataF
         frame["offset"] = offset
         return frame.drop(columns="pack_group")
 
-    by = [c for c in ("row_id", "doc_id", "piece") if c in pieces.columns]
-    key = F.pmod(F.xxhash64(*by, F.monotonically_increasing_id()) if not by else F.xxhash64(*by), F.lit(groups))
+    key = F.pmod(F.xxhash64(*by), F.lit(groups))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema] + ["sequence_id long", "offset long"])
     return pieces.withColumn("pack_group", key).groupBy("pack_group").applyInPandas(place, schema)
 

@@ -13,5 +13,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then neither recompute it nor depend on the executors that made it.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

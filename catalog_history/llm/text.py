@@ -50,6 +50,23 @@ class WordCache(dict):
         return value
 
 
+#: What the last task of this worker process kept for the next ones, by its name.
+_kept: dict = {}
+
+
+def let_go() -> None:
+    """Free what earlier tasks kept, before something else that is large is built."""
+    _kept.clear()
+
+
+def kept(name, make):
+    """A large table that later tasks of the process use again; it holds one such table at a time."""
+    if name not in _kept:
+        let_go()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def word_hash(word: bytes) -> int:
     """A 64-bit hash that is the same in every process."""
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import cache
 
-from catalog_history.llm.text import WordCache
+from catalog_history.llm.text import WordCache, kept
 
 #: Characters that str.split() takes as white space and the tokenizer does not.
 _CONTROL_SPACES = "\x1c\x1d\x1e\x1f"
@@ -55,7 +54,6 @@ class ChunkTokenizer:
         return len(self.ids(text)) // 4
 
 
-@cache
 def chunk_tokenizer(path: str) -> ChunkTokenizer:
     """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
-    return ChunkTokenizer(path)
+    return kept(path, lambda: ChunkTokenizer(path))
