@@ -5,7 +5,9 @@ The source splits every run's cursors into ranges, one input partition per
 range, so executors fetch pages concurrently (the number of ranges caps the
 concurrency the shop sees). Every response is landed as a row with its run
 epoch, cursor, HTTP status, fetch time and raw body; a failed request is a
-row with its status, not a lost page, and validation happens downstream.
+row with its status, or with neither status nor body if nobody answered. It is
+not a lost page, and validation happens downstream. Requests that may succeed
+later are repeated a few times, with growing pauses.
 
 The URL template may use ``{cursor}`` and ``{run_epoch}``; ``file://``
 templates read saved responses, which is how pages are replayed.
@@ -14,7 +16,10 @@ templates read saved responses, which is how pages are replayed.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +37,29 @@ class CursorRange(InputPartition):
         self.cursors = cursors
 
 
+def is_final(status: int) -> bool:
+    """Whether asking again would not help: neither throttled nor a fault of the server."""
+    return status != 429 and status < 500
+
+
+def ask(send: Callable[[], tuple[int, str]], requests: int = 4, pause: float = 1.0) -> tuple[int, int | None, str | None]:
+    """Call ``send`` until its answer is final, at most ``requests`` times.
+
+    ``send`` returns status and body, and raises an ``OSError`` or ``HTTPException`` when
+    it gets no answer. The pause doubles after every request. Returns the number of
+    requests, then status and body of the last one, null if it got no answer.
+    """
+    for n in range(1, requests + 1):
+        try:
+            status, body = send()
+        except (OSError, http.client.HTTPException):
+            status, body = None, None
+        if n == requests or (status is not None and is_final(status)):
+            break
+        time.sleep(pause * 2 ** (n - 1))
+    return n, status, body
+
+
 def _fetch(url: str, headers: dict, timeout: float) -> tuple[int, str]:
     import urllib.error
     import urllib.request
@@ -67,6 +95,8 @@ class PagedApiReader(DataSourceReader):
         self.pages_per_partition = int(options.get("pagesPerPartition", "4"))
         self.headers = json.loads(options.get("headers", "{}"))
         self.timeout = float(options.get("timeout", "30"))
+        self.requests = int(options.get("requests", "4"))
+        self.pause = float(options.get("pause", "1"))
 
     def partitions(self):
         cursors = list(range(self.start, self.stop, self.step))
@@ -78,12 +108,15 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition: CursorRange):
         for cursor in partition.cursors:
             url = self.template.format(cursor=cursor, run_epoch=partition.run_epoch)
-            status, body = _fetch(url, self.headers, self.timeout)
+            # A saved response stays what it is.
+            requests = 1 if url.startswith("file://") else self.requests
+            _, status, body = ask(lambda: _fetch(url, self.headers, self.timeout), requests, self.pause)
             yield (partition.run_epoch, cursor, status, dt.datetime.now(dt.timezone.utc), body)
 
 
 class PagedApiSource(DataSource):
-    """``spark.read.format("shop_pages")``: options url, runs, start, stop, step, pagesPerPartition, headers."""
+    """``spark.read.format("shop_pages")``: options url, runs, start, stop, step, pagesPerPartition, headers,
+    timeout, requests (most for one page) and pause (seconds before the second one)."""
 
     @classmethod
     def name(cls) -> str:
@@ -105,6 +138,8 @@ def fetch_pages(
     step: int = 40,
     pages_per_partition: int = 4,
     headers: dict | None = None,
+    requests: int = 4,
+    pause: float = 1.0,
 ) -> DataFrame:
     """Fetch every run's pages in parallel cursor ranges and return the landed responses.
 
@@ -123,6 +158,8 @@ def fetch_pages(
         .option("step", str(step))
         .option("pagesPerPartition", str(pages_per_partition))
         .option("headers", json.dumps(headers or {}))
+        .option("requests", str(requests))
+        .option("pause", str(pause))
         .load()
         .withColumn("landed_at", F.current_timestamp())
     )
