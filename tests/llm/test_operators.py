@@ -114,16 +114,51 @@ def test_license_templates_need_their_mandatory_wording(spark):
     assert [(p.label, p.word) for p in out[3].places] == [("cc-by", 3), ("reserved", 0)]
 
 
+def random_edits(pick, text):
+    """Invented edits of a text that don't overlap."""
+    cuts = sorted(pick.randint(0, len(text)) for _ in range(2 * pick.randint(0, 3)))
+    return [(a, b, pick.choice(["", "x", " ", "new word", " y"])) for a, b in zip(cuts[::2], cuts[1::2])]
+
+
 def test_edited_counts_equal_a_fresh_count():
     tokenizer, pick = token_counts.ChunkTokenizer(tokenizer_path()), random.Random(3)
-    for _ in range(1500):
+    for _ in range(600):
         text = "".join(pick.choice("ab  .é1\n") for _ in range(pick.randint(0, 40)))
-        cuts = sorted(pick.randint(0, len(text)) for _ in range(2 * pick.randint(0, 3)))
-        edits = [(a, b, pick.choice(["", "x", " ", "new word", " y"])) for a, b in zip(cuts[::2], cuts[1::2])]
         tree = token_counts.TokenTree(text, tokenizer)
         assert tree.total == tokenizer.count(text)
-        tree.edit(edits)
-        assert tree.total == tokenizer.count(personal_data.masked(text, edits)), (text, edits)
+        for _ in range(10):
+            edits = random_edits(pick, text)
+            tree.edit(edits)
+            before, text = text, personal_data.masked(text, edits)
+            assert tree.text == text and tree.total == tokenizer.count(text), (before, edits)
+            assert tree.counts.tolist() == token_counts.TokenTree(text, tokenizer).counts.tolist(), (before, edits)
+
+
+def test_edits_encode_only_the_chunks_they_touch():
+    tokenizer = token_counts.ChunkTokenizer(tokenizer_path())
+    text = " ".join(f"word{i}" for i in range(1000))
+    counts = token_counts.TokenTree(text, tokenizer).counts
+    tokenizer.chunks.clear()
+    tree = token_counts.TokenTree(text, tokenizer, counts)
+    assert tree.edit([(6, 11, "other"), (len(text), len(text), "th")]) == 2
+    assert set(tokenizer.chunks) == {"other", "word999th"} and tree.total == tokenizer.count(tree.text)
+
+
+def test_stored_counts_follow_rounds_of_edits(spark, tmp_path):
+    pick = random.Random(8)
+    texts = {0: None, 1: "", 2: " \n", 3: "one two, three", 4: "x" * 5000 + " é" * 3000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    counted = token_counts.count_chunks(docs, tokenizer_path())
+    for turn in range(3):
+        counted.write.parquet(f"{tmp_path}/{turn}")
+        stored = spark.read.parquet(f"{tmp_path}/{turn}")
+        edits = {k: random_edits(pick, t or "") for k, t in texts.items()}
+        rows = spark.createDataFrame(list(edits.items()), "doc_id long, edits array<struct<start: long, end: long, new: string>>")
+        counted = token_counts.edit_counted(stored.join(rows, "doc_id"), tokenizer_path())
+        texts = {k: personal_data.masked(t or "", edits[k]) for k, t in texts.items()}
+        fresh = token_counts.count_chunks(spark.createDataFrame(list(texts.items()), docs.schema), tokenizer_path())
+        assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, fresh.collect()))
+    assert token_counts.count_chunks(docs.limit(0), tokenizer_path()).count() == 0
 
 
 def test_neighbours_find_copies_and_skip_unusable_vectors(spark):
