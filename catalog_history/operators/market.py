@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_history.functions.nested import amplitude_field
-from catalog_history.functions.scalar import epoch_of_key
+from catalog_history.functions.scalar import SECONDS_PER_DAY, epoch_of_key, epoch_to_day
 from catalog_history.operators.facts import point_in_time_versions
 from catalog_history.operators.snapshot import drop_repeats, latest_copy
 
@@ -92,3 +92,76 @@ def category_revenue_per_day(facts: DataFrame, dim: DataFrame, quantity_offset:
         F.sum("units").alias("units"),
         F.sum(F.col("units") * F.col("price")).alias("revenue"),
     )
+
+
+def category_price_index(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Daily price level of each top-level category, 100 on its first day.
+
+    A day's index follows the geometric mean of the price ratios of those products that the
+    category also had on its day before; without any it stays. Prices are those of a product's
+    last observation of the day. Archived snapshots fill in runs that the listings don't hold.
+    """
+    served = listings.select("run_epoch", F.col("id").alias("product_id"), F.struct(
+        F.lit(1).alias("source"), F.col("page_cursor").cast("long").alias("major"), F.col("page_position").cast("long").alias("minor"), "price",
+        amplitude_field("category_l1_name", listings.schema).alias("category_l1_name")).alias("row"))
+    archived = snapshots.select("run_epoch", "product_id", F.struct(
+        F.lit(0).alias("source"), F.col("row_number").alias("major"), F.lit(0).cast("long").alias("minor"), "price", "category_l1_name").alias("row"))
+    seen = served.unionByName(archived).groupBy("run_epoch", "product_id").agg(F.max("row").alias("row")).where("row.price > 0")
+    day = F.floor(F.col("run_epoch") / SECONDS_PER_DAY)
+    daily = seen.groupBy("product_id", day.alias("day")).agg(F.max_by("row", "run_epoch").alias("row"))
+    of_product = Window.partitionBy("product_id", "category_l1_name").orderBy("day")
+    priced = daily.select("product_id", "day", "row.category_l1_name", F.ln("row.price").alias("level")).select(
+        "day", "category_l1_name", F.lag("day").over(of_product).alias("since"), (F.col("level") - F.lag("level").over(of_product)).alias("rise"))
+    # From here on there are few rows: one per category, day and day before.
+    steps = priced.groupBy("category_l1_name", "day", "since").agg(F.count("*").alias("n"), F.sum("rise").alias("rise"))
+    in_category = Window.partitionBy("category_l1_name").orderBy("day")
+    matched = F.col("since") == F.max("day").over(in_category.rangeBetween(Window.unboundedPreceding, -1))
+    days = steps.withColumn("matched", matched).groupBy("category_l1_name", "day").agg(
+        F.sum("n").alias("n_products"),
+        F.coalesce(F.sum(F.when(F.col("matched"), F.col("n"))), F.lit(0)).alias("n_matched"),
+        F.sum(F.when(F.col("matched"), F.col("rise"))).alias("rise"),
+    )
+    level = F.sum(F.coalesce(F.col("rise") / F.col("n_matched"), F.lit(0.0))).over(in_category)
+    return days.select(epoch_to_day(F.col("day") * SECONDS_PER_DAY).alias("ingestion_date"), "category_l1_name", "n_products", "n_matched",
+                       (100 * F.exp(level)).alias("price_index"))
+
+
+def promotion_effect(listings: DataFrame) -> DataFrame:
+    """How fast products sell at a discount and at full price, per top-level category.
+
+    The time between two observations of a product counts as discounted if the first one was.
+    Only products with both kinds of time count, each with its own rates of units a day.
+    """
+    seen = latest_copy(
+        listings.select("run_epoch", "page_cursor", "page_position", "id", "discount", "quantity_sold.value",
+                        amplitude_field("category_l1_name", listings.schema).alias("category_l1_name")),
+        ["discount", "value", "category_l1_name"],
+    ).where("value is not null and discount is not null")
+    in_order = Window.partitionBy("id").orderBy("run_epoch")
+    spans = seen.select(
+        "id", "run_epoch", "category_l1_name", (F.col("discount") > 0).alias("discounted"),
+        (F.lead("value").over(in_order).cast("long") - F.col("value")).alias("units"),
+        ((F.lead("run_epoch").over(in_order) - F.col("run_epoch")) / SECONDS_PER_DAY).alias("days"),
+    )
+
+    def rate(kind: Column) -> Column:
+        return F.sum(F.when(kind, F.col("units"))) / F.sum(F.when(kind, F.col("days")))
+
+    products = spans.groupBy("id").agg(
+        F.max(F.struct("run_epoch", "category_l1_name")).alias("last"),
+        rate(F.col("discounted")).alias("discounted"), rate(~F.col("discounted")).alias("full_price"),
+    ).where("discounted is not null and full_price is not null")
+    return products.groupBy("last.category_l1_name").agg(
+        F.count("*").alias("n_products"), F.avg("discounted").alias("discounted_rate"), F.avg("full_price").alias("full_price_rate"),
+    ).withColumn("effect", F.try_divide("discounted_rate", "full_price_rate"))
+
+
+def record_lows(observations: DataFrame) -> DataFrame:
+    """Observations whose price is below every earlier one of the product.
+
+    ``observations`` has product_id, run_epoch and price, once per product and run.
+    """
+    before = Window.partitionBy("product_id").orderBy("run_epoch").rowsBetween(Window.unboundedPreceding, -1)
+    lows = observations.where("price is not null").withColumn("low", F.min(F.struct("price", "run_epoch")).over(before))
+    return lows.where("price < low.price").select(
+        "product_id", "run_epoch", "price", F.col("low.price").alias("previous_low"), F.col("low.run_epoch").alias("previous_low_epoch"))

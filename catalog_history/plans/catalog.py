@@ -128,6 +128,17 @@ def category_revenue_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.category_revenue_per_day(t.fact_sales_history, t.dim_product_history)
 
 
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price level of each top-level category over products priced on both days."""
+    t = Tables(spark, tables_dir)
+    return market.category_price_index(t.listings, t.archived_snapshots)
+
+
+def promotion_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales a day at a discount and at full price, per top-level category."""
+    return market.promotion_effect(Tables(spark, tables_dir).listings)
+
+
 def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl run: pages, rows, repeats, products, conflicts and late pages."""
     t = Tables(spark, tables_dir)
@@ -608,6 +619,13 @@ def events_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.stream_user_event_history(spark, tables_dir, new_work_dir(spark, "events_user_history"))
 
 
+def record_low_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for prices below all earlier ones, from listings read as a stream."""
+    from catalog_history.streaming import price_alerts
+
+    return price_alerts.record_low_prices(spark, tables_dir, new_work_dir(spark, "record_low_prices"))
+
+
 def late_page_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections to published facts and dimension versions once late pages have landed."""
     from catalog_history.plans import reconcile
