@@ -18,7 +18,7 @@ from catalog_history.functions.nested import flatten_amplitude as lift_amplitude
 from catalog_history.functions.scalar import composite_key
 from catalog_history.operators import dimension as dimops
 from catalog_history.operators import facts as factops
-from catalog_history.operators import history, market, sketches
+from catalog_history.operators import forecast, history, market, sketches
 from catalog_history.operators import snapshot as snap
 from catalog_history.operators.keys import key_violations as find_key_violations
 from catalog_history.operators.keys import repeated_keys
@@ -139,6 +139,16 @@ def promotion_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.promotion_effect(Tables(spark, tables_dir).listings)
 
 
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for the last crawled week beside its sales; those for the coming week are stored."""
+    root = new_work_dir(spark, "sales_forecast")
+    forecast.sold_totals(Tables(spark, tables_dir).listings).write.parquet(f"{root}/totals")
+    totals = spark.read.parquet(f"{root}/totals")
+    end = F.lit(Tables(spark, tables_dir).listings.agg(F.max("run_epoch")).first()[0])
+    forecast.forecast_week(totals, end).write.parquet(f"{root}/coming_week")
+    return forecast.check_last_week(totals, end)
+
+
 def run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl run: pages, rows, repeats, products, conflicts and late pages."""
     t = Tables(spark, tables_dir)
