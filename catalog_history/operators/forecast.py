@@ -1,8 +1,8 @@
 """Forecasts of unit sales from the running totals that listings show.
 
 A product is expected to go on selling at the pace of its whole history. Because a short
-history says little, one more day at the typical pace of all products is added to it; for a
-product seen only once, that day is all there is.
+history says little, half a day at the typical pace of all products is added to it; for a
+product seen only once, that is all there is.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from catalog_history.functions.scalar import SECONDS_PER_DAY
 from catalog_history.operators.snapshot import latest_copy
 
 WEEK = 7 * SECONDS_PER_DAY
+#: Days at the typical pace that are added to every product's history.
+TYPICAL_DAYS = 0.5
 
 
 def sold_totals(listings: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def forecast_week(totals: DataFrame, until: Column) -> DataFrame:
         "product_id", F.greatest(F.col("last.total") - F.col("first.total"), F.lit(0)).alias("units"),
         ((F.col("last.run_epoch") - F.col("first.run_epoch")) / SECONDS_PER_DAY).alias("days"))
     typical = past.where("days > 0").agg(F.coalesce(F.percentile_approx(F.col("units") / F.col("days"), 0.5), F.lit(0.0))).scalar()
-    return past.select("product_id", (7 * (F.col("units") + typical) / (F.col("days") + 1)).alias("forecast"))
+    return past.select("product_id", (7 * (F.col("units") + TYPICAL_DAYS * typical) / (F.col("days") + TYPICAL_DAYS)).alias("forecast"))
 
 
 def check_last_week(totals: DataFrame, end: Column) -> DataFrame:

@@ -38,7 +38,7 @@ def test_later_rows_and_short_histories(spark):
     rows = [(0, 1, 5), (10 * day, 1, 25), (0, 2, 0), (10 * day, 2, 40), (0, 3, 9), (10 * day, 3, 1), (day, 4, 7)]
     table = lambda rows: spark.createDataFrame(rows, "run_epoch long, product_id long, total long")
     found = dict(map(tuple, forecast_week(table(rows), F.lit(10 * day)).collect()))
-    assert found == {1: 7 * 22 / 11, 2: 7 * 42 / 11, 3: 7 * 2 / 11, 4: 7 * 2.0}
+    assert found == {1: 7 * 21 / 10.5, 2: 7 * 41 / 10.5, 3: 7 * 1 / 10.5, 4: 7 * 2.0}
     late = table([*rows, (11 * day, 1, 9999), (11 * day, 5, 3)])
     assert dict(map(tuple, forecast_week(late, F.lit(10 * day)).collect())) == found
     assert forecast_week(table(rows).limit(0), F.lit(1)).count() == 0
