@@ -1,9 +1,9 @@
 """A Spark data source that fetches the shop's paged listing API in parallel.
 
 Each crawl run asks for pages at cursors ``start, start+step, ... < stop``.
-The source splits every run's cursors into ranges, one input partition per
-range, so executors fetch pages concurrently (the number of ranges caps the
-concurrency the shop sees). Every response is landed as a row with its run
+The source splits every run's cursors into ranges and deals these to a number
+of input partitions that suits the cluster, so executors fetch pages
+concurrently (the number of partitions caps the concurrency the shop sees). Every response is landed as a row with its run
 epoch, cursor, HTTP status, fetch time and raw body; a failed request is a
 row with its status, or with neither status nor body if nobody answered. It is
 not a lost page, and validation happens downstream. Requests that may succeed
@@ -30,11 +30,12 @@ from catalog_history.session import new_work_dir
 PAGE_SCHEMA = "run_epoch bigint, page_cursor int, http_status int, fetched_at timestamp, body string"
 
 
-class CursorRange(InputPartition):
-    def __init__(self, run_epoch: int, cursors: list[int]):
-        super().__init__((run_epoch, cursors))
-        self.run_epoch = run_epoch
-        self.cursors = cursors
+class CursorRanges(InputPartition):
+    """Ranges of cursors that one task fetches, each with its run."""
+
+    def __init__(self, ranges: list[tuple[int, range]]):
+        super().__init__(ranges)
+        self.ranges = ranges
 
 
 def is_final(status: int) -> bool:
@@ -88,35 +89,39 @@ def _fetch(url: str, headers: dict, timeout: float) -> tuple[int, str]:
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.template = options["url"]
-        self.runs = [int(r) for r in options["runs"].split(",") if r]
-        self.start = int(options.get("start", "0"))
-        self.stop = int(options.get("stop", "400"))
+        common = [int(options.get("start", "0")), int(options.get("stop", "400"))]
+        # Each entry is a run's epoch, or epoch:start:stop.
+        runs = [[int(n) for n in r.split(":")] for r in options["runs"].split(",") if r]
+        self.runs = [r if len(r) == 3 else r + common for r in runs]
         self.step = int(options.get("step", "40"))
         self.pages_per_partition = int(options.get("pagesPerPartition", "4"))
+        self.most_partitions = int(options.get("mostPartitions", "64"))
         self.headers = json.loads(options.get("headers", "{}"))
         self.timeout = float(options.get("timeout", "30"))
         self.requests = int(options.get("requests", "4"))
         self.pause = float(options.get("pause", "1"))
 
     def partitions(self):
-        cursors = list(range(self.start, self.stop, self.step))
-        n = self.pages_per_partition
-        return [
-            CursorRange(run, cursors[i : i + n]) for run in self.runs for i in range(0, len(cursors), n)
-        ]
-
-    def read(self, partition: CursorRange):
-        for cursor in partition.cursors:
-            url = self.template.format(cursor=cursor, run_epoch=partition.run_epoch)
+        ranges = []
+        for run, start, stop in self.runs:
+            cursors = range(start, stop, self.step)
+            ranges += [(run, cursors[i : i + self.pages_per_partition]) for i in range(0, len(cursors), self.pages_per_partition)]
+        # Starting a task costs more than fetching a few pages, so a long crawl gives each task many ranges.
+        n = min(len(ranges), self.most_partitions)
+        return [CursorRanges(ranges[i * len(ranges) // n : (i + 1) * len(ranges) // n]) for i in range(n)]
+
+    def read(self, partition: CursorRanges):
+        for run_epoch, cursor in ((run, c) for run, cursors in partition.ranges for c in cursors):
+            url = self.template.format(cursor=cursor, run_epoch=run_epoch)
             # A saved response stays what it is.
             requests = 1 if url.startswith("file://") else self.requests
             _, status, body = ask(lambda: _fetch(url, self.headers, self.timeout), requests, self.pause)
-            yield (partition.run_epoch, cursor, status, dt.datetime.now(dt.timezone.utc), body)
+            yield (run_epoch, cursor, status, dt.datetime.now(dt.timezone.utc), body)
 
 
 class PagedApiSource(DataSource):
-    """``spark.read.format("shop_pages")``: options url, runs, start, stop, step, pagesPerPartition, headers,
-    timeout, requests (most for one page) and pause (seconds before the second one)."""
+    """``spark.read.format("shop_pages")``: options url, runs, start, stop, step, pagesPerPartition,
+    mostPartitions, headers, timeout, requests (most for one page) and pause (seconds before the second one)."""
 
     @classmethod
     def name(cls) -> str:
@@ -143,20 +148,25 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch every run's pages in parallel cursor ranges and return the landed responses.
 
-    ``runs`` names the crawl runs (``run_epoch``); their list is one value
-    per run and is passed to the source as an option. The responses are written
-    once, below the shared folder, and read back: later actions fetch nothing.
+    ``runs`` names the crawl runs (``run_epoch``). Runs whose listings differ in
+    length can have ``start`` and ``stop`` columns of their own, with a row for each
+    unbroken stretch of pages. The list is passed to the source as an option. Ranges of
+    ``pages_per_partition`` pages are dealt to four tasks per core at most. The responses
+    are written once, below the shared folder, and read back: later actions fetch nothing.
     """
     spark.dataSource.register(PagedApiSource)
-    epochs = sorted(r[0] for r in runs.select("run_epoch").distinct().collect())
+    own = ["start", "stop"] if "start" in runs.columns else []
+    # One value per crawl run, or per stretch of its pages.
+    crawls = sorted(tuple(r) for r in runs.select("run_epoch", *own).distinct().collect())
     pages = (
         spark.read.format("shop_pages")
         .option("url", url_template)
-        .option("runs", ",".join(str(e) for e in epochs))
+        .option("runs", ",".join(":".join(map(str, c)) for c in crawls))
         .option("start", str(start))
         .option("stop", str(stop))
         .option("step", str(step))
         .option("pagesPerPartition", str(pages_per_partition))
+        .option("mostPartitions", str(4 * spark.sparkContext.defaultParallelism))
         .option("headers", json.dumps(headers or {}))
         .option("requests", str(requests))
         .option("pause", str(pause))

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from catalog_history.sources.paged_api import fetch_pages
+from catalog_history.sources.paged_api import PagedApiReader, fetch_pages
 
 
 def test_fetch_pages_from_saved_responses(spark):
@@ -28,6 +28,21 @@ def test_fetch_pages_from_saved_responses(spark):
     assert bodies[(200, 40)] == '{"data": [{"id": 240}]}'
 
 
+def test_long_crawl_is_dealt_to_few_tasks():
+    options = {"url": "file:///none/{run_epoch}/{cursor}.json", "runs": "100:0:100000,200:80:200,300", "stop": "120", "mostPartitions": "8"}
+    tasks = PagedApiReader(options).partitions()
+    assert len(tasks) == 8
+    asked = [(run, c) for t in tasks for run, cursors in t.ranges for c in cursors]
+    assert asked == [(100, c) for c in range(0, 100000, 40)] + [(200, c) for c in (80, 120, 160)] + [(300, c) for c in (0, 40, 80)]
+
+
+def test_runs_with_stretches_of_their_own(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.createDataFrame([(100, 0, 41), (100, 4000000, 4000001), (200, 80, 81)], "run_epoch bigint, start int, stop int")
+    pages = fetch_pages(spark, runs, "file://" + folder + "/{run_epoch}/{cursor}.json")
+    assert sorted((r.run_epoch, r.page_cursor) for r in pages.collect()) == [(100, 0), (100, 40), (100, 4000000), (200, 80)]
+
+
 def test_read_saved_pages_matches_fetch(spark):
     from catalog_history.sources.paged_api import read_saved_pages
 
