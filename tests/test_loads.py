@@ -1,5 +1,6 @@
 """Warehouse jobs: refusal rules, key checks, restarts, and which files a job writes."""
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
@@ -210,3 +211,39 @@ def test_late_page_corrections(spark, sf0001):
     moved = timely.withColumn("landed_at", F.when(late, F.to_timestamp(F.lit("2030-01-01"))).otherwise(F.col("landed_at")))
     found = corrected(moved).collect()
     assert [(r.table_name, r.record_key, r.run_epoch, r.correction) for r in found] == [("fact_sales", f"{product}_{run}", run, "added")]
+
+
+def test_late_pages_rebuild_only_what_they_change(spark, monkeypatch):
+    runs = spark.createDataFrame([(100000, "daily"), (200000, "scd2_refresh"), (300000, "daily")], "run_epoch bigint, flow string")
+    # Made-up listings: run, cursor, product, name, price, and the time at which they landed.
+    rows = [(run, 0, p, f"n{p}", 10, run + 5) for run in (100000, 200000, 300000) for p in (1, 2, 3)]
+    rows += [(200000, 40, 2, "renamed", 10, 400000), (100000, 40, 3, "n3", 20, 400000), (100000, 40, 4, "n4", 10, 400000)]
+    listings = spark.createDataFrame(rows, "run_epoch bigint, page_cursor int, id bigint, name string, price int, landed bigint").selectExpr(
+        "*", "int(id) page_position", "10 original_price", "1 availability", "0 discount", "0 discount_rate", "double(4) rating_average",
+        "1 review_count", "named_struct('value', 7, 'text', '7') quantity_sold", "timestamp_seconds(landed) landed_at",
+        "named_struct('amplitude', named_struct('primary_category_name', 'a', 'category_l1_name', 'a', 'category_l2_name', 'a', "
+        "'category_l3_name', 'a')) visible_impression_info")
+    allowed = spark.range(1, 5).selectExpr("id product_id", "explode(array('base', 'staging')) list_name")
+    fixes = spark.createDataFrame([], "product_id bigint, primary_category_name string, effective_epoch bigint, entered_at timestamp")
+    day = dt.datetime(1970, 1, 1)
+    dim = spark.createDataFrame([(p, p, f"n{p}", 10, 1, "a", "a", "a", "a", 50000, day, 50000, None, True) for p in (1, 2, 3)], DIMENSION)
+    facts = spark.createDataFrame([(f"{p}_50000", p, p, f"n{p}", 10, 0, 0, None, 1, 7, day) for p in (1, 2, 3)], FACT)
+
+    merged, merge = set(), reconcile.merge_history
+
+    def watched(stored, observations):
+        merged.update(r[0] for frame in (stored, observations) for r in frame.select("product_id").collect())
+        return merge(stored, observations)
+
+    monkeypatch.setattr(reconcile, "merge_history", watched)
+    found = reconcile.late_page_corrections(dim, facts, listings, runs, allowed, fixes)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("dim_product", "2_200000", 200000, "added"),
+        ("dim_product", "2_50000", 50000, "changed"),
+        ("fact_sales", "2_100000", 100000, "changed"),
+        ("fact_sales", "2_300000", 300000, "changed"),
+        ("fact_sales", "2_50000", 50000, "changed"),
+        ("fact_sales", "3_100000", 100000, "changed"),
+        ("fact_sales", "4_100000", 100000, "added"),
+    ]
+    assert merged == {2}
