@@ -18,12 +18,17 @@ from pyspark.sql import types as T
 
 from catalog_history.operators.dimension import merge_history
 from catalog_history.operators.facts import rekey_facts
+from catalog_history.operators.snapshot import FACT_SOURCE_COLUMNS, PAGE_SLOT
 from catalog_history.plans import loads
 from catalog_history.schemas import FACT, FACT_COLUMNS, TRACKED
 from catalog_history.sources import pages as pageops
 from catalog_history.sources.warehouse import Warehouse
 
 
+#: What facts and dimension are made of; the longer lists of a listing, such as its offers, are not kept twice.
+LISTING_COLUMNS = (*PAGE_SLOT, "id", *FACT_SOURCE_COLUMNS, "original_price", "availability", "visible_impression_info")
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
@@ -38,6 +43,9 @@ class Landing:
     def put(self, rows: DataFrame, **values: int) -> None:
         """Write rows; what their partitions held before is replaced."""
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).withColumns({k: F.lit(v) for k, v in values.items()})
+        if self.by:
+            # A task sorts its rows by partition. Adaptive execution bounds what it gets, however large the files read are.
+            rows = rows.hint("rebalance", *self.by)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.by, *values).parquet(self.path)
 
     def rows(self) -> DataFrame:
@@ -91,7 +99,7 @@ def streaming_fact_append(
     dim: DataFrame,
 ) -> DataFrame:
     """Daily facts from listings read as a stream, once per product and run, re-keyed to ``dim``."""
-    stream = table_stream(spark, tables_dir, "listings")
+    stream = table_stream(spark, tables_dir, "listings").select(*LISTING_COLUMNS)
     landed = Landing(spark, f"{root}/landed", stream.schema, "run_epoch")
     facts = Landing(spark, f"{root}/facts", T.StructType([T.StructField("run_epoch", T.LongType()), *FACT]), "run_epoch")
 

@@ -24,6 +24,16 @@ def test_stream_facts_equal_batch_facts(spark, sf0001):
     assert _sorted(again) == _sorted(first)
 
 
+def test_landed_runs_are_dealt_to_few_tasks(spark):
+    path = new_work_dir(spark, "test_landing")
+    rows = spark.range(800).selectExpr("id", "id % 4 run_epoch").repartition(8)
+    landed = ingest.Landing(spark, path, rows.schema, "run_epoch")
+    landed.put(rows, batch_id=0)
+    # Without an exchange by run, each of the eight tasks sorts and writes rows of all four runs.
+    assert len(landed.rows().inputFiles()) == 4
+    assert sorted(r.id for r in landed.rows().collect()) == list(range(800))
+
+
 def test_incremental_ingest_equals_batch_refreshes(spark, sf0001):
     t = Tables(spark, sf0001)
     root = new_work_dir(spark, "test_ingest")
