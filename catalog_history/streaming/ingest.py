@@ -131,7 +131,7 @@ def incremental_ingest(
     so a run that lands late takes its place among the others. Stored facts are
     re-keyed after every micro-batch. Returns ``(dimension, facts)``.
     """
-    stream = table_stream(spark, tables_dir, "listings", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "listings", max_files_per_trigger).select(*LISTING_COLUMNS)
     landed = Landing(spark, f"{root}/landed", stream.schema, "run_epoch")
     observed = Landing(
         spark, f"{root}/observed",
