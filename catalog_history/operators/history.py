@@ -279,7 +279,7 @@ def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
     summary = summarize_copies(slots.select(*PAGE_SLOT, "id", *compared), compared, categories=False)
     conflict = F.lit(False)
     for c in compared:
-        conflict = conflict | ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
+        conflict = conflict | F.col(f"_differs_{c}")
     products = summary.groupBy("run_epoch").agg(
         F.count(F.lit(1)).alias("n_products"),
         F.sum(conflict.cast("long")).alias("n_conflicting"),

conflicting_copies: shuffle the compared columns once, not twice

Symptom: conflicting_copies shuffled 634 MB for 77 MB of listings (1.37 million rows).
Evidence: 229 MB went into dropping exact repeats with all compared columns attached, and 405 MB into comparing copies, where categories were sent column by column and every value was wrapped in a struct of its own.
Fix: repeats only matter to the number of copies, so they are now dropped from four key columns; the comparison reads the listings directly, reduces them per product before the shuffle and treats the categories as one value.
Effect: at 1 GB of input CPU 469 -> 380 s, shuffle 6.45 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1974 -> 1580 s, shuffle 38.36 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.28 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 504 -> 402 s, shuffle 5.66 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.36 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -270,36 +270,47 @@ def batch_row_number(listings: DataFrame, cursor_block: int = CURSOR_BLOCK) -> D
 
 
 def copy_summary(listings: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
-    """Per (run_epoch, id): copies left after repeats, and per-column agreement.
+    """:func:`summarize_copies`, with ``n_copies``: the product's rows in the run without exact repeats.
 
-    For every compared column ``c`` (and every category inside amplitude,
-    as ``cat_<name>``) the output has ``_min_c`` and ``_max_c``: the least and
-    greatest value wrapped in a one-field struct, so that a null is a value
-    like any other. Equal extremes mean all copies agree on ``c``. All
-    aggregates are partial, so hot products are reduced before the shuffle.
+    Repeats matter to this count alone, so they are dropped from the keys only;
+    the compared columns are shuffled once, already reduced to one row per
+    product and map task.
     """
-    return summarize_copies(drop_repeats(listings.select(*PAGE_SLOT, "id", *compared)), compared)
+    copies = drop_repeats(listings.select(*PAGE_SLOT, "id")).groupBy(
+        F.col("run_epoch").alias("_run"), F.col("id").alias("_id")
+    ).agg(F.count(F.lit(1)).alias("n_copies"))
+    same_product = F.col("run_epoch").eqNullSafe(F.col("_run")) & F.col("id").eqNullSafe(F.col("_id"))
+    return summarize_copies(listings, compared).join(copies, same_product).drop("_run", "_id")
 
 
 def summarize_copies(
     rows: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS, categories: bool = True
 ) -> DataFrame:
-    """:func:`copy_summary` over rows that are already free of exact repeats.
+    """Per (run_epoch, id): whether the product's copies differ, column by column.
+
+    For every compared column ``c`` the output has a boolean ``_differs_c``, and
+    ``_differs_categories`` for the categories inside amplitude. A null is a
+    value like any other. Exact repeats among ``rows`` change nothing. All
+    aggregates are partial, so hot products are reduced before the shuffle.
 
-    ``categories=False`` leaves out the per-category comparison when only the
-    compared columns matter.
+    ``categories=False`` leaves out the categories when only the compared
+    columns matter.
     """
-    cats = {f"cat_{c}": amplitude_field(c, rows.schema) for c in CATEGORY_FIELDS} if categories else {}
-    rows = rows.withColumns(cats)
-    aggs = [F.count(F.lit(1)).alias("n_copies")]
-    for c in (*compared, *cats):
-        aggs.append(F.min(F.struct(F.col(c))).alias(f"_min_{c}"))
-        aggs.append(F.max(F.struct(F.col(c))).alias(f"_max_{c}"))
-    return rows.groupBy("run_epoch", "id").agg(*aggs)
+    values = {c: F.col(c) for c in compared}
+    if categories:
+        values["categories"] = F.struct(*[amplitude_field(c, rows.schema).alias(c) for c in CATEGORY_FIELDS])
+    # All least values come first, then all greatest: mostly the same bytes again, which compress well.
+    extremes = rows.groupBy("run_epoch", "id").agg(
+        *[F.min(v).alias(f"_min_{c}") for c, v in values.items()],
+        *[F.max(v).alias(f"_max_{c}") for c, v in values.items()],
+        *[F.bool_or(v.isNull()).alias(f"_null_{c}") for c, v in values.items()],
+    )
+    return extremes.select("run_epoch", "id", *[_disagree(c).alias(f"_differs_{c}") for c in values])
 
 
 def _disagree(c: str) -> Column:
-    return ~F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
+    least, greatest = F.col(f"_min_{c}"), F.col(f"_max_{c}")
+    return ~least.eqNullSafe(greatest) | (least.isNotNull() & F.col(f"_null_{c}"))
 
 
 def dedupe_run_copies(listings: DataFrame) -> DataFrame:
@@ -330,14 +341,14 @@ def conflicting_copies(listings: DataFrame, compared: Sequence[str] = COMPARED_C
     """
     agg = copy_summary(listings, compared)
     differing = F.filter(
-        F.array(*[F.when(_disagree(c), F.lit(c)) for c in compared]), lambda x: x.isNotNull()
+        F.array(*[F.when(F.col(f"_differs_{c}"), F.lit(c)) for c in compared]), lambda x: x.isNotNull()
     )
     any_diff = F.lit(False)
     for c in compared:
-        any_diff = any_diff | _disagree(c)
+        any_diff = any_diff | F.col(f"_differs_{c}")
     tracked = F.lit(False)
-    for c in ("name", "original_price", "availability", *[f"cat_{c}" for c in CATEGORY_FIELDS]):
-        tracked = tracked | _disagree(c)
+    for c in ("name", "original_price", "availability", "categories"):
+        tracked = tracked | F.col(f"_differs_{c}")
     return agg.where(any_diff).select(
         "run_epoch",
         F.col("id").alias("product_id"),

@@ -25,3 +25,8 @@ def test_plan_has_no_python_and_no_cartesian(spark, sf001, name):
 def test_listing_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(catalog.category_product_counts(spark, sf001))
     assert "offers" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_exact_repeats_are_dropped_from_keys_alone(spark, sf001):
+    plan = _plan(catalog.conflicting_copies(spark, sf001))
+    assert "partial_first(id" in plan and "partial_first(name" not in plan
