run_completeness: compare whole copies straight from the listings

Symptom: run_completeness shuffled 476 MB for 77 MB of listings (1.37 million rows), to return one row per crawl run.
Evidence: every listing was first shuffled with all compared columns (229 MB) to drop exact repeats, then again (228 MB) as the least and greatest value of each column, though the report only asks whether a product's copies differ at all.
Fix: page counts drop repeats from keys and landing times alone; copies are compared as one value per listing, reduced per product before the only wide shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 288 s, shuffle 5.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1784 -> 896 s, shuffle 32.65 -> 14.82 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 415 -> 242 s, shuffle 4.89 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -248,19 +248,12 @@ def late_pages(listings: DataFrame, runs: DataFrame) -> DataFrame:
 def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
     """Per crawl run: pages, rows, repeats, products, conflicting products and late pages.
 
-    Both the page counts and the per-product copy comparison start from one
-    aggregation to the page slot, which drops exact repeats; Catalyst prunes
-    each branch's scan to the columns it uses, so the page branch reads four
-    narrow columns only.
+    Only the page counts need rows without exact repeats, so only keys and
+    landing times are reduced to the page slot. Copies are compared as whole
+    values, straight from the listings: repeats never make them differ.
     """
     all_runs = epoch_list(runs.select("run_epoch"))
-    compared = list(COMPARED_COLUMNS)
-    slots = listings.groupBy(*PAGE_SLOT).agg(
-        F.count(F.lit(1)).alias("_landed"),
-        F.max("landed_at").alias("_landed_at"),
-        F.first("id").alias("id"),
-        *[F.first(c).alias(c) for c in compared],
-    )
+    slots = listings.groupBy(*PAGE_SLOT).agg(F.count(F.lit(1)).alias("_landed"), F.max("landed_at").alias("_landed_at"))
     nxt = F.try_element_at(F.filter(all_runs, lambda r: r > F.col("run_epoch")), F.lit(1))
     pages = slots.groupBy("run_epoch", "page_cursor").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -276,13 +269,10 @@ def run_completeness(runs: DataFrame, listings: DataFrame) -> DataFrame:
         (F.sum("_raw") - F.sum("_rows")).alias("n_repeats"),
         F.sum(F.col("_late").cast("long")).alias("n_late_pages"),
     )
-    summary = summarize_copies(slots.select(*PAGE_SLOT, "id", *compared), compared, categories=False)
-    conflict = F.lit(False)
-    for c in compared:
-        conflict = conflict | F.col(f"_differs_{c}")
-    products = summary.groupBy("run_epoch").agg(
+    copies = listings.select("run_epoch", "id", F.struct(*COMPARED_COLUMNS).alias("copy"))
+    products = summarize_copies(copies, ["copy"], categories=False).groupBy("run_epoch").agg(
         F.count(F.lit(1)).alias("n_products"),
-        F.sum(conflict.cast("long")).alias("n_conflicting"),
+        F.sum(F.col("_differs_copy").cast("long")).alias("n_conflicting"),
     )
     out = runs.select("run_epoch", "flow", "status").join(per_run, "run_epoch", "left").join(
         products, "run_epoch", "left"

@@ -1,7 +1,9 @@
 """Copies of a product within one run: repeats, nulls and the columns in which copies differ."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalog_history.operators.history import run_completeness
 from catalog_history.operators.snapshot import conflicting_copies
 
 SCHEMA = """
@@ -53,3 +55,15 @@ def test_conflicting_copies_name_the_differing_columns(copies):
 
 def test_no_listings_have_no_conflicts(copies):
     assert conflicting_copies(copies.limit(0)).collect() == []
+
+
+def test_completeness_counts_copies_and_repeats(spark, copies):
+    runs = spark.createDataFrame([(1, "daily", "done"), (2, "daily", "done"), (3, "daily", "failed")], "run_epoch bigint, flow string, status string")
+    # Page 3 of the first run lands after the second run has started.
+    landed = copies.withColumn("landed_at", F.timestamp_seconds(F.when(F.col("page_cursor") == 3, 5).otherwise(1)))
+    got = sorted(tuple(r) for r in run_completeness(runs, landed).collect())
+    assert got == [
+        (1, "daily", "done", 3, 19, 2, 9, 5, 1),
+        (2, "daily", "done", 1, 2, 0, 2, 0, 0),
+        (3, "daily", "failed", 0, 0, 0, 0, 0, 0),
+    ]

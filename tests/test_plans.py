@@ -27,6 +27,6 @@ def test_listing_scans_read_only_needed_columns(spark, sf001):
     assert "offers" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_exact_repeats_are_dropped_from_keys_alone(spark, sf001):
-    plan = _plan(catalog.conflicting_copies(spark, sf001))
-    assert "partial_first(id" in plan and "partial_first(name" not in plan
+@pytest.mark.parametrize("name", ["conflicting_copies", "run_completeness"])
+def test_exact_repeats_are_dropped_without_the_compared_columns(spark, sf001, name):
+    assert "partial_first(name" not in _plan(getattr(catalog, name)(spark, sf001))
